@@ -1,0 +1,27 @@
+import os
+
+import pytest
+
+from shopsignals.operators import features as feat
+from shopsignals.sources import read_table
+from tests.oracle import compare
+
+SQL_DIR = os.path.join(os.path.dirname(feat.__file__))
+
+
+def _sql(name):
+    with open(os.path.join(SQL_DIR, f"{name}.sql")) as fh:
+        return fh.read()
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+def test_session_features_match_sql(spark, data_root, scale):
+    root = os.path.join(data_root, scale)
+    df = feat.session_features(read_table(spark, root, "shop_events"))
+    compare(df, _sql("session_features"), root, "user_session")
+
+
+def test_session_features_match_sql_on_odd_rows(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    df = feat.session_features(read_table(spark, root, "shop_events"))
+    compare(df, _sql("session_features"), root, "user_session")
