@@ -20,8 +20,9 @@ from shopsignals.operators import (
     decisions as dec, events as ev_ops, experiments as exp, features as feat, funnel,
     labels, propensity as prop, quality, segments as seg,
 )
-from shopsignals.plans import feature_table, scoring, segmentation, training
+from shopsignals.plans import feature_table, ingest, scoring, segmentation, training
 from shopsignals.session import work_dir
+from shopsignals.sources import csv_lines
 from shopsignals.sources.tables import read_table, write_table
 
 # Boosting settings used by the jobs (the library defaults).
@@ -427,3 +428,27 @@ def ab_test_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
 
 def ab_cumulative_by_week(spark: SparkSession, root: str) -> DataFrame:
     return exp.cumulative_by_week(_assignments(spark, root))
+
+
+# ------------------------------------------------------------------ CSV ingest
+
+
+def _lines(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "raw_csv_lines")
+
+
+def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    return csv_lines.csv_scan(_lines(spark, root))
+
+
+def csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    return csv_lines.csv_rejects(_lines(spark, root))
+
+
+def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
+    """Convert the raw CSV lines (Parquet per file, quarantine) and return the file report."""
+    return ingest.csv_to_parquet(_lines(spark, root), work_dir(spark, "csv_to_parquet"))
+
+
+def session_features_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.session_features_from_csv(_lines(spark, root), work_dir(spark, "csv_features"))
