@@ -452,3 +452,16 @@ def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 def session_features_from_csv(spark: SparkSession, root: str) -> DataFrame:
     return ingest.session_features_from_csv(_lines(spark, root), work_dir(spark, "csv_features"))
+
+
+# ------------------------------------------------------------------ trained artefacts for other jobs
+
+
+def trained_model_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the propensity model trained on this tables folder (trained on first use)."""
+    return _model_dir(spark, root)
+
+
+def segmentation_dir(spark: SparkSession, root: str) -> str:
+    """Folder of the segmentation artefacts of this tables folder (built on first use)."""
+    return _segments_dir(spark, root)
