@@ -1,8 +1,9 @@
 """Experiment contingency counts maintained from a stream of session assignments.
 
 Assignments that cannot count (unknown conversion, other arm) are filtered
-first; copies of an ``assignment_id`` are then dropped with state bounded by a
-watermark on ``assigned_at`` (copies arrive up to ``max_delay`` later). The
+first; copies of an ``assignment_id`` are then dropped by streaming
+deduplication kept in the checkpoint (exact by default; bounded by a
+watermark on ``assigned_at`` when ``max_delay`` is given). The
 counts are a streaming aggregate in complete mode, and every micro-batch
 overwrites the small counts table with the current totals, so a replayed
 batch rewrites the same rows.
@@ -22,11 +23,10 @@ from shopsignals.streaming.decisions import deduplicated
 
 ASSIGNMENT_SCHEMA = ("assignment_id bigint, experiment string, arm string, "
                      "user_session string, converted boolean, assigned_at timestamp_ntz")
-DEFAULT_MAX_DELAY = "2 days"
 
 
 def start_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint_dir: str, max_delay: str = DEFAULT_MAX_DELAY,
+                        checkpoint_dir: str, max_delay: str | None = None,
                         available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(ASSIGNMENT_SCHEMA)

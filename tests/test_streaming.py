@@ -142,3 +142,21 @@ def test_counts_stream_equals_batch(spark, scratch):
     start_counts_stream(spark, os.path.join(src, "*"), out, ckpt).awaitTermination()
     want = exp.contingency(spark.createDataFrame(rows + copies, schema)).collect()
     assert_same_rows(read_counts(spark, out).collect(), want, "experiment")
+
+
+def test_decision_stream_keeps_very_late_requests(spark, scratch):
+    model_dir = os.path.join(scratch, "model")
+    _small_model(spark, model_dir)
+    rows = _request_rows(12)
+    t_late = dt.datetime(2019, 9, 1)
+    late = [(r[0], t_late, r[2], r[3]) for r in rows[:3]]
+    src = os.path.join(scratch, "src")
+    out = os.path.join(scratch, "out")
+    ckpt = os.path.join(scratch, "ckpt")
+    _write(spark.createDataFrame(rows[3:], REQ_SCHEMA), os.path.join(src, "c0"))
+    start_decision_stream(spark, os.path.join(src, "*"), model_dir, out, ckpt).awaitTermination()
+    _write(spark.createDataFrame(late + rows[3:6], REQ_SCHEMA), os.path.join(src, "c1"))
+    start_decision_stream(spark, os.path.join(src, "*"), model_dir, out, ckpt).awaitTermination()
+    ids = sorted([r.request_id for r in read_decisions(spark, out).collect()] +
+                 [r.request_id for r in read_rejects(spark, out).collect()])
+    assert ids == list(range(12))
