@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, functions as F
 
 _SUFFIX = " UTC"
-_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]$"
+# Zero-padded ``yyyy-MM-dd HH:mm:ss`` with a year other than 0000.
+_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def strip_first_utc(text: Column) -> Column:
@@ -23,14 +24,15 @@ def strip_first_utc(text: Column) -> Column:
 
 
 def parse_event_time_text(text: Column) -> Column:
-    s = strip_first_utc(text)
-    ok = s.rlike(_PATTERN) & (s.substr(1, 4) != "0000")
-
-    def part(start: int, length: int) -> Column:
-        return F.when(ok, s.substr(start, length).cast("int"))
+    """The wall-clock ``timestamp_ntz`` of the text, or null when it is not a strict, real time.
 
-    return F.try_make_timestamp_ntz(part(1, 4), part(6, 2), part(9, 2),
-                                    part(12, 2), part(15, 2), part(18, 2))
+    The pattern fixes the layout and padding; the cast to ``timestamp_ntz``
+    rejects impossible dates and times (Feb 30, hour 24, second 60). The
+    expression stays small, so it keeps whole-stage code generation even when
+    a filter on the parsed value is pushed below the projection.
+    """
+    s = strip_first_utc(text)
+    return F.when(s.rlike(_PATTERN), s.try_cast("timestamp_ntz"))
 
 
 def week_start(ts_or_date: Column) -> Column:
