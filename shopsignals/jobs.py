@@ -426,6 +426,11 @@ def ab_test_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
     return exp.test_by_time_of_day(_assignments(spark, root), calendar)
 
 
+def ab_test_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    """A/B test per experiment and behavioural segment of the exposed session."""
+    return exp.test_by_segment(_assignments(spark, root), _segmented(spark, root))
+
+
 def ab_cumulative_by_week(spark: SparkSession, root: str) -> DataFrame:
     return exp.cumulative_by_week(_assignments(spark, root))
 
