@@ -232,18 +232,19 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(tod == feat.EVENING).alias("evening"),
         F.count_if(F.col("session_depth") == 0).alias("sessions_without_view"),
         F.count_if(F.col("session_avg_hesitation_time") < 0).alias("negative_hesitation"),
-        F.count_if(is_inf).alias("infinite_ratio_rows")).withColumn("_one", F.lit(0))
+        F.count_if(is_inf).alias("infinite_ratio_rows"))
     eligible = labels.eligible_sessions(features)
     thr = labels.depth_quantile(eligible)
     labelled = labels.engagement_label(eligible, thr)
     pop = labelled.agg(F.count(F.lit(1)).alias("eligible_sessions"),
                        F.coalesce(F.sum(labels.LABEL), F.lit(0)).cast("bigint")
-                       .alias("positive_labels")).withColumn("_one", F.lit(0))
-    thr1 = thr.select("depth_threshold", F.lit(0).alias("_one"))
-    out = overall.join(pop, "_one").join(thr1, "_one")
-    return out.select("sessions", "weekend_starts", "late_night", "working_hours", "evening",
-                      "sessions_without_view", "negative_hesitation", "infinite_ratio_rows",
-                      "eligible_sessions", "depth_threshold", "positive_labels")
+                       .alias("positive_labels"))
+    return overall.select(
+        "sessions", "weekend_starts", "late_night", "working_hours", "evening",
+        "sessions_without_view", "negative_hesitation", "infinite_ratio_rows",
+        pop.select("eligible_sessions").scalar().alias("eligible_sessions"),
+        thr.select("depth_threshold").scalar().alias("depth_threshold"),
+        pop.select("positive_labels").scalar().alias("positive_labels"))
 
 
 # ------------------------------------------------------------------ segmentation

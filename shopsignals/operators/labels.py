@@ -101,11 +101,12 @@ def depth_quantile_approx(eligible: DataFrame, q: float = DEPTH_QUANTILE,
 
 def engagement_label(eligible: DataFrame, threshold: DataFrame,
                      column: str = "session_depth") -> DataFrame:
-    """Sessions with ``is_purchased`` = 1 when depth is at or above the one-row threshold."""
-    thr = threshold.select(F.col("depth_threshold"), F.lit(0).alias("_one"))
-    joined = eligible.withColumn("_one", F.lit(0)).join(F.broadcast(thr), "_one").drop("_one")
-    return joined.withColumn(LABEL, (F.col(column) >= F.col("depth_threshold")).cast("int")) \
-                 .drop("depth_threshold")
+    """Sessions with ``is_purchased`` = 1 when depth is at or above the one-row threshold.
+
+    The threshold enters as a scalar subquery, evaluated once, not as a join.
+    """
+    thr = threshold.select("depth_threshold").scalar()
+    return eligible.withColumn(LABEL, (F.col(column) >= thr).cast("int"))
 
 
 def _quotas(class_counts: dict, test_share: float) -> dict:

@@ -2,8 +2,8 @@
 
 ``event_quality_report`` reduces the log once to its distinct rows with
 their multiplicities; every other figure is derived from that reduced table
-(per session and per user in two further small aggregates), and the three
-one-row results are joined on a constant key.
+(per session and per user in two further small aggregates), and the one-row
+results are combined with scalar subqueries.
 """
 
 from __future__ import annotations
@@ -15,10 +15,6 @@ from shopsignals.operators.events import KNOWN_TYPES
 from shopsignals.sources.tables import EVENT_COLUMNS
 
 
-def _one(df: DataFrame) -> DataFrame:
-    return df.withColumn("_one", F.lit(0))
-
-
 def event_quality_report(events: DataFrame) -> DataFrame:
     """One row: row counts, exact repeats, bad times, unknown types, null keys, heaviest session."""
     distinct = events.groupBy(*EVENT_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
@@ -38,13 +34,14 @@ def event_quality_report(events: DataFrame) -> DataFrame:
                                F.max("_rows").alias("_top_rows"))
     users = (distinct.where(F.col("user_id").isNotNull()).select("user_id").distinct()
              .agg(F.count(F.lit(1)).alias("n_users")))
-    joined = _one(overall).join(_one(sessions), "_one").join(_one(users), "_one")
-    share = F.when(F.col("n_rows") > 0,
-                   F.coalesce(F.col("_top_rows"), F.lit(0)) / F.col("n_rows"))
-    return joined.select(
+    top_rows = sessions.select("_top_rows").scalar()
+    share = F.when(F.col("n_rows") > 0, F.coalesce(top_rows, F.lit(0)) / F.col("n_rows"))
+    return overall.select(
         *[F.col(c).cast("bigint").alias(c) for c in
           ("n_rows", "n_distinct_rows", "n_bad_time", "n_unknown_type", "n_null_session",
-           "n_null_user", "n_sessions", "n_users")],
+           "n_null_user")],
+        sessions.select("n_sessions").scalar().cast("bigint").alias("n_sessions"),
+        users.select("n_users").scalar().cast("bigint").alias("n_users"),
         share.cast("double").alias("top_session_share"))
 
 

@@ -10,12 +10,15 @@ from shopsignals.sources import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
                 "PythonUDF")
+CROSS_NODES = ("NestedLoopJoin", "CartesianProduct")
 
 QUERIES = [jobs.session_features, jobs.user_stats, jobs.hesitation, jobs.category_focus,
            jobs.price_anchor, jobs.session_user_conflicts, jobs.event_quality_report,
            jobs.daily_funnel, jobs.daily_active_users_approx, jobs.validate_requests,
            jobs.route_nudges, jobs.ab_test_sessions, jobs.ab_test_tallies,
-           jobs.ab_cumulative_by_week, jobs.csv_scan, jobs.depth_quantile, jobs.roc_auc]
+           jobs.ab_cumulative_by_week, jobs.csv_scan, jobs.depth_quantile, jobs.roc_auc,
+           jobs.engagement_label, jobs.feature_summary, jobs.standardize, jobs.nudge_summary,
+           jobs.classification_metrics, jobs.ab_test_by_time_of_day, jobs.non_finite_sessions]
 
 
 def _plan(df):
@@ -23,9 +26,10 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("fn", QUERIES, ids=[q.__name__ for q in QUERIES])
-def test_no_python_in_plans(spark, sf001, fn):
+def test_no_python_or_cross_join_in_plans(spark, sf001, fn):
     plan = _plan(fn(spark, sf001))
     assert not any(node in plan for node in PYTHON_NODES)
+    assert not any(node in plan for node in CROSS_NODES)
 
 
 def test_feature_plan_shape(spark, sf001):
