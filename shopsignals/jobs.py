@@ -185,6 +185,11 @@ def daily_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
     return funnel.daily_active_users_approx(_events(spark, root))
 
 
+def category_abandonment(spark: SparkSession, root: str) -> DataFrame:
+    """Carting, buying and abandoning sessions per category code."""
+    return funnel.category_abandonment(_events(spark, root))
+
+
 # ------------------------------------------------------------------ population and labels
 
 

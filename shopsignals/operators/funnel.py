@@ -54,3 +54,27 @@ def daily_active_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame
                       F.least(F.col("u"), F.col("event_rows")).cast("bigint").alias("active_users"),
                       F.least(F.col("s"), F.col("event_rows")).cast("bigint").alias("active_sessions"),
                       F.col("event_rows").cast("bigint"))
+
+
+def category_abandonment(events: DataFrame) -> DataFrame:
+    """Per category code: sessions that carted in it, those that also bought in it, the rest.
+
+    A session counts for a category when it has a cart row there; it is a
+    buyer when it also has a purchase row there. Rows are reduced per
+    (category, session) before the per-category count; a null session is not
+    counted and a null category is a category of its own.
+    """
+    t = F.col("event_type")
+    ev = events.select("event_type", "category_code", "user_session") \
+        .where(F.col("user_session").isNotNull() & t.isin(CART, PURCHASE))
+    per_session = (ev.groupBy("category_code", "user_session")
+                   .agg(F.max((t == CART).cast("int")).alias("c"),
+                        F.max((t == PURCHASE).cast("int")).alias("p")))
+    agg = (per_session.groupBy("category_code")
+           .agg(F.count_if(F.col("c") == 1).alias("carting_sessions"),
+                F.count_if((F.col("c") == 1) & (F.col("p") == 1)).alias("buying_sessions")))
+    carting = F.col("carting_sessions")
+    return agg.where(carting > 0).select(
+        "category_code", "carting_sessions", "buying_sessions",
+        (carting - F.col("buying_sessions")).alias("abandoning_sessions"),
+        ((carting - F.col("buying_sessions")) / carting).alias("abandonment_rate"))

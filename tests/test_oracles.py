@@ -32,6 +32,8 @@ CASES = [
      jobs.session_user_conflicts, "user_session"),
     ("event_quality_report", lambda: _file("event_quality_report"), jobs.event_quality_report, []),
     ("daily_funnel", lambda: _file("daily_funnel"), jobs.daily_funnel, "event_date"),
+    ("category_abandonment", lambda: _file("category_abandonment"), jobs.category_abandonment,
+     "category_code"),
     ("ab_contingency", lambda: _file("ab_contingency"), jobs.ab_contingency, "experiment"),
     ("complete_cases", lambda: population_sql.COMPLETE_CASES_SQL, jobs.complete_cases,
      "user_session"),
