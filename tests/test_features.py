@@ -101,3 +101,14 @@ def test_features_ignore_partitioning(spark):
     a = sorted(map(str, feat.session_features(ev).collect()))
     b = sorted(map(str, feat.session_features(ev.repartition(5)).collect()))
     assert a == b
+
+
+def test_features_ignore_row_order_on_real_rows(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from shopsignals.sources import read_table
+    from tests.helpers import assert_same_rows
+    ev = read_table(spark, sf001, "shop_events")
+    shuffled = ev.repartition(7, "price").orderBy(F.rand(11))
+    assert_same_rows(feat.session_features(shuffled).collect(),
+                     feat.session_features(ev).collect(), "user_session", rel=1e-12)

@@ -1,7 +1,5 @@
 """Physical plans: no Python evaluation anywhere, and a bounded shape for the feature table."""
 
-import os
-
 import pytest
 
 from shopsignals import jobs
