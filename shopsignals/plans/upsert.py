@@ -14,16 +14,18 @@ Storage is a versioned folder layout, one version per batch::
 
     <root>/session_product/v=<n>   <root>/user_day/v=<n>   <root>/features/v=<n>
 
-A version counts as committed when its feature folder holds Spark's
-``_SUCCESS`` marker, which is written last. Applying batch ``n`` always starts
-from the newest committed version below ``n`` and overwrites version ``n``, so
-a failed or repeated batch can be rerun without double counting.
+A version counts as committed once its number is appended to the small
+``<root>/_commits`` table, which happens after all three folders are written.
+Applying batch ``n`` always starts from the newest committed version below
+``n`` and overwrites version ``n``, so a failed or repeated batch can be
+rerun without double counting.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopsignals.operators.features import (
@@ -32,15 +34,6 @@ from shopsignals.operators.features import (
     user_day_partials, users_from_partials,
 )
 
-_PARTS = ("session_product", "user_day", "features")
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 class FeatureStore:
     """Versioned partial-aggregate state and feature table under ``root``."""
 
@@ -51,22 +44,22 @@ class FeatureStore:
     def _path(self, part: str, version: int) -> str:
         return os.path.join(self.root, part, f"v={version:09d}")
 
-    def committed_versions(self) -> list[int]:
-        fs, base = _fs(self.spark, os.path.join(self.root, "features"))
-        if not fs.exists(base):
-            return []
-        out = []
-        for status in fs.listStatus(base):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(
-                    self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                        status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+    def _commits(self) -> str:
+        return os.path.join(self.root, "_commits")
 
     def latest(self, below: int | None = None) -> int | None:
-        versions = [v for v in self.committed_versions() if below is None or v < below]
-        return versions[-1] if versions else None
+        """The newest committed version (below ``below`` when given), or None."""
+        try:
+            commits = self.spark.read.schema("version int").parquet(self._commits())
+        except AnalysisException:
+            return None
+        if below is not None:
+            commits = commits.where(F.col("version") < below)
+        return commits.agg(F.max("version")).first()[0]
+
+    def _commit(self, version: int) -> None:
+        self.spark.createDataFrame([(version,)], "version int").coalesce(1) \
+            .write.mode("append").parquet(self._commits())
 
     def read(self, part: str, version: int) -> DataFrame:
         return self.spark.read.parquet(self._path(part, version))
@@ -112,6 +105,7 @@ class FeatureStore:
         fresh = features_from_parts(sessions, users).select(*FEATURE_COLUMNS)
         table = fresh if carried is None else carried.select(*FEATURE_COLUMNS).unionByName(fresh)
         table.write.mode("overwrite").parquet(self._path("features", version))
+        self._commit(version)
 
 
 def _null_safe(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -33,8 +33,10 @@ def get_session(app_name: str = "shopsignals", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    When the session names none (a local test run), a fresh folder is made and
-    set as the checkpoint directory, so later ``checkpoint()`` calls work.
+    When the session names none and runs in local mode (a test run), a fresh
+    folder is made and set as the checkpoint directory. On a cluster a shared
+    folder must be configured: a machine-local folder would not survive the
+    loss of the machine, so none is made up.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -43,6 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     local = tempfile.mkdtemp(prefix="shopsignals-ckpt-")
     spark.sparkContext.setCheckpointDir(local)
     return local
