@@ -7,8 +7,13 @@ The feature table is a function of two mergeable partial-aggregate tables:
 * user x day partials (cart, remove and purchase tallies).
 
 Each batch is reduced to the same partials and merged in by key (sums and
-minimums). Only the sessions the batch touches, and the sessions of users it
-touches, are recomputed; every other feature row is carried over unchanged.
+minimums). Only the state rows of sessions and users the batch touches are
+merged; the rest of the state is carried over by an anti-join with the
+touched keys, which are broadcast when their count is at most
+``broadcast_keys`` (a shuffle join otherwise), so the old state is streamed
+through once rather than regrouped. Only the sessions the batch touches, and
+the sessions of users it touches, are recomputed; every other feature row is
+carried over unchanged.
 
 Storage is a versioned folder layout, one version per batch::
 
@@ -37,9 +42,10 @@ from shopsignals.operators.features import (
 class FeatureStore:
     """Versioned partial-aggregate state and feature table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, broadcast_keys: int = 1_000_000):
         self.spark = spark
         self.root = root
+        self.broadcast_keys = broadcast_keys
 
     def _path(self, part: str, version: int) -> str:
         return os.path.join(self.root, part, f"v={version:09d}")
@@ -76,29 +82,36 @@ class FeatureStore:
         prev = self.latest(below=version)
         sp_batch = session_product_partials(batch)
         ud_batch = user_day_partials(batch)
+        touched_sessions = self._keys(batch.select("user_session").distinct())
+        touched_users = self._keys(batch.select("user_id").distinct())
         if prev is None:
             sp_all = merge_session_product_partials(sp_batch)
             ud_all = merge_user_day_partials(ud_batch)
         else:
-            sp_all = merge_session_product_partials(
-                self.read("session_product", prev).unionByName(sp_batch))
-            ud_all = merge_user_day_partials(self.read("user_day", prev).unionByName(ud_batch))
+            sp_old = self.read("session_product", prev)
+            ud_old = self.read("user_day", prev)
+            sp_all = _null_safe(sp_old, touched_sessions, "user_session", "left_anti").unionByName(
+                merge_session_product_partials(
+                    _null_safe(sp_old, touched_sessions, "user_session", "left_semi")
+                    .unionByName(sp_batch)))
+            ud_all = _null_safe(ud_old, touched_users, "user_id", "left_anti").unionByName(
+                merge_user_day_partials(
+                    _null_safe(ud_old, touched_users, "user_id", "left_semi")
+                    .unionByName(ud_batch)))
         sp_all.write.mode("overwrite").parquet(self._path("session_product", version))
         ud_all.write.mode("overwrite").parquet(self._path("user_day", version))
         sp = self.read("session_product", version)
         ud = self.read("user_day", version)
 
-        touched_sessions = batch.select("user_session").distinct()
-        touched_users = batch.select("user_id").where(F.col("user_id").isNotNull()).distinct()
         if prev is None:
             affected = touched_sessions
             carried = None
         else:
             old = self.read("features", prev)
             of_users = old.join(touched_users, "user_id", "left_semi").select("user_session")
-            affected = touched_sessions.unionByName(of_users).distinct()
-            carried = _null_safe(old, affected, "left_anti")
-        sp_aff = _null_safe(sp, affected, "left_semi")
+            affected = self._keys(touched_sessions.unionByName(of_users).distinct())
+            carried = _null_safe(old, affected, "user_session", "left_anti")
+        sp_aff = _null_safe(sp, affected, "user_session", "left_semi")
         sessions = sessions_from_partials(sp_aff)
         users = users_from_partials(
             ud.join(sessions.select("user_id").distinct(), "user_id", "left_semi"))
@@ -107,10 +120,15 @@ class FeatureStore:
         table.write.mode("overwrite").parquet(self._path("features", version))
         self._commit(version)
 
+    def _keys(self, keys: DataFrame) -> DataFrame:
+        """The key table, marked for broadcast when its row count is within the limit."""
+        return F.broadcast(keys) if keys.count() <= self.broadcast_keys else keys
 
-def _null_safe(left: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    k = keys.select(F.col("user_session").alias("_k"))
-    return left.join(k, left["user_session"].eqNullSafe(k["_k"]), how)
+
+def _null_safe(left: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
+    """Semi or anti join on ``column`` in which a null key matches a null key."""
+    k = keys.select(F.col(column).alias("_k"))
+    return left.join(k, left[column].eqNullSafe(k["_k"]), how)
 
 
 def _empty_features_schema(spark: SparkSession):

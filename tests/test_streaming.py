@@ -36,6 +36,12 @@ def test_upsert_equals_rebuild_after_every_batch(spark, scratch):
     store.apply_batch(events_df(spark, [EDGES[i] for i in parts[-1]]), len(parts))
     assert_same_rows(store.features().collect(),
                      session_features(events_df(spark, EDGES)).collect(), "user_session")
+    # state keys stay unique, null keys included
+    v = store.latest()
+    for part, keys in (("session_product", ["user_session", "product_id", "category_code"]),
+                       ("user_day", ["user_id", "day"])):
+        state = store.read(part, v)
+        assert state.count() == state.select(*keys).distinct().count(), part
 
 
 def test_upsert_batches_on_real_rows(spark, sf001, scratch):
