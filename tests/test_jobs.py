@@ -95,3 +95,19 @@ def test_decide_sessions_agrees_with_segments(spark, built):
         assert r.predicted_abandonment == (r.purchase_probability < 0.5)
         if not r.predicted_abandonment:
             assert r.prescriptive_nudge == "None (No Intervention Required)"
+
+
+def test_segmentation_refuses_non_finite_when_asked(spark, scratch):
+    from tests.test_features import EDGES
+    from tests.helpers import events_df
+    features = session_features(events_df(spark, EDGES))
+    with pytest.raises(ValueError):
+        segment_sessions(features, scratch, on_non_finite="error")
+
+
+def test_session_helper_settings(spark):
+    from shopsignals.session import checkpoint_root, get_session
+    s = get_session()
+    assert s.conf.get("spark.sql.session.timeZone") == "UTC"
+    assert s.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert checkpoint_root(s)
