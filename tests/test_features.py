@@ -112,3 +112,16 @@ def test_features_ignore_row_order_on_real_rows(spark, sf001):
     shuffled = ev.repartition(7, "price").orderBy(F.rand(11))
     assert_same_rows(feat.session_features(shuffled).collect(),
                      feat.session_features(ev).collect(), "user_session", rel=1e-12)
+
+
+def test_features_ignore_session_time_zone(spark, sf001):
+    from shopsignals.sources import read_table
+    ev = read_table(spark, sf001, "shop_events")
+    before = sorted(map(str, feat.session_features(ev).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        after = sorted(map(str, feat.session_features(ev).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert before == after
