@@ -116,12 +116,13 @@ def test_features_ignore_row_order_on_real_rows(spark, sf001):
 
 def test_features_ignore_session_time_zone(spark, sf001):
     from shopsignals.sources import read_table
+    from tests.helpers import assert_same_rows
     ev = read_table(spark, sf001, "shop_events")
-    before = sorted(map(str, feat.session_features(ev).collect()))
+    before = feat.session_features(ev).collect()
     zone = spark.conf.get("spark.sql.session.timeZone")
     spark.conf.set("spark.sql.session.timeZone", "America/New_York")
     try:
-        after = sorted(map(str, feat.session_features(ev).collect()))
+        after = feat.session_features(ev).collect()
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
-    assert before == after
+    assert_same_rows(after, before, "user_session", rel=1e-12)
