@@ -111,3 +111,11 @@ def test_session_helper_settings(spark):
     assert s.conf.get("spark.sql.session.timeZone") == "UTC"
     assert s.conf.get("spark.sql.adaptive.enabled") == "true"
     assert checkpoint_root(s)
+
+
+def test_command_line_lists_and_runs(spark, sf001, capsys):
+    from shopsignals.__main__ import job_names, main
+    names = job_names()
+    assert "session_features" in names and "trained_model_dir" not in names
+    assert main(["ab_contingency", sf001]) == 0
+    assert capsys.readouterr().out.strip().isdigit()
