@@ -123,34 +123,42 @@ def filter_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def user_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per user over the whole log: active days, carts, removes, mean purchase price, churn."""
     return feat.user_stats(_events(spark, root))
 
 
 def session_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: first-row user, view count, start time and mean price."""
     return feat.session_stats(_events(spark, root))
 
 
 def first_touches(spark: SparkSession, root: str) -> DataFrame:
+    """Per session and product: first view and first cart-or-purchase times."""
     return feat.first_touches(_events(spark, root))
 
 
 def hesitation(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: mean whole seconds from first view to first action."""
     return feat.hesitation(_events(spark, root))
 
 
 def category_views(spark: SparkSession, root: str) -> DataFrame:
+    """View rows per session and category code."""
     return feat.category_views(_events(spark, root))
 
 
 def category_focus(spark: SparkSession, root: str) -> DataFrame:
+    """Per session with views: share of views in its most viewed category."""
     return feat.category_focus(_events(spark, root))
 
 
 def price_anchor(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: mean price relative to the user's mean purchase price."""
     return feat.price_anchor(_events(spark, root))
 
 
 def session_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Per session: start, weekend flag and part of day."""
     return feat.session_calendar(_events(spark, root))
 
 
@@ -170,18 +178,22 @@ def parquet_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_user_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions whose rows carry several user ids or a null one."""
     return quality.session_user_conflicts(_events(spark, root))
 
 
 def event_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """One-row validation summary of the raw event log."""
     return quality.event_quality_report(_events(spark, root))
 
 
 def daily_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: events per type, sessions per stage and purchase revenue."""
     return funnel.daily_funnel(_events(spark, root))
 
 
 def daily_active_users_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Per date: approximate distinct users and sessions, exact row count."""
     return funnel.daily_active_users_approx(_events(spark, root))
 
 
@@ -194,28 +206,34 @@ def category_abandonment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complete_cases(spark: SparkSession, root: str) -> DataFrame:
+    """Feature rows without nulls (the segmentation and training population)."""
     return labels.complete_cases(_features(spark, root))
 
 
 def non_finite_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Complete sessions with a NaN or infinite ratio feature."""
     return labels.non_finite_sessions(labels.complete_cases(_features(spark, root)))
 
 
 def depth_quantile(spark: SparkSession, root: str) -> DataFrame:
+    """Exact nearest-rank 0.85 quantile of session depth over eligible sessions."""
     return labels.depth_quantile(_eligible(spark, root))
 
 
 def depth_quantile_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch-based 0.85 depth quantile with a bounded rank error."""
     return labels.depth_quantile_approx(_eligible(spark, root))
 
 
 def engagement_label(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible sessions with the engagement label."""
     eligible = _eligible(spark, root)
     labelled = labels.engagement_label(eligible, labels.depth_quantile(eligible))
     return labelled.select("user_session", "session_depth", labels.LABEL)
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible labelled sessions split 80/20 with exact class quotas."""
     eligible = _eligible(spark, root)
     labelled = labels.engagement_label(eligible, labels.depth_quantile(eligible))
     split = labels.stratified_split(labelled.select("user_session", labels.LABEL))
@@ -261,6 +279,7 @@ def scaler_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def standardize(spark: SparkSession, root: str) -> DataFrame:
+    """Population z-scores of the eight segmentation features."""
     return _z(spark, root)
 
 
@@ -276,14 +295,17 @@ def segment_assign(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Eligible sessions with their segment (fitting the segmentation on first use)."""
     return _segmented(spark, root)
 
 
 def segment_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment: rounded means of the unscaled features, ordered by id."""
     return seg.segment_profile(_segmented(spark, root))
 
 
 def archetypes(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment: size, archetype name and nudge cluster id."""
     return seg.archetypes(_segmented(spark, root))
 
 
@@ -320,6 +342,7 @@ def roc_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classification_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Confusion counts, precision, recall and accuracy of the stand-in score."""
     return prop.classification_metrics(_stand_in_scores(spark, root))
 
 
@@ -369,19 +392,23 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, root: str) -> DataFrame:
+    """One row per request id: validity, named errors and typed fields."""
     return dec.validate_requests(_requests(spark, root))
 
 
 def abandonment_flag(spark: SparkSession, root: str) -> DataFrame:
+    """Valid requests with a stand-in probability and the abandonment flag."""
     flagged = dec.abandonment_flag(_requests(spark, root))
     return flagged.select("request_id", "purchase_probability", "predicted_abandonment")
 
 
 def route_nudges(spark: SparkSession, root: str) -> DataFrame:
+    """Flagged requests with the chosen nudge."""
     return dec.route_nudges(dec.abandonment_flag(_requests(spark, root)))
 
 
 def nudge_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Decided requests per segment and nudge, with shares."""
     return dec.nudge_summary(dec.route_nudges(dec.abandonment_flag(_requests(spark, root))))
 
 
@@ -393,6 +420,7 @@ def decide_requests(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decide_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Decisions for every eligible session with the saved artefacts."""
     model_dir = _model_dir(spark, root)
     out = work_dir(spark, "decide_sessions")
     decided = scoring.decide_sessions(_events(spark, root), _segments_dir(spark, root),
@@ -408,26 +436,32 @@ def _assignments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ab_contingency(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: the 2x2 table of counted assignments and rates."""
     return exp.contingency(_assignments(spark, root))
 
 
 def ab_chi_square(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: Yates chi-square, p-value, dof and expected counts."""
     return exp.chi_square(_assignments(spark, root))
 
 
 def ab_verdict(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: lift, p-value and significance at alpha 0.05."""
     return exp.verdict(_assignments(spark, root))
 
 
 def ab_test_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: counts, rates, lift and the Yates test."""
     return exp.ab_test(_assignments(spark, root))
 
 
 def ab_test_tallies(spark: SparkSession, root: str) -> DataFrame:
+    """Each hand-entered tally evaluated, impossible ones marked invalid."""
     return exp.test_tallies(read_table(spark, root, "ab_tallies"))
 
 
 def ab_test_by_time_of_day(spark: SparkSession, root: str) -> DataFrame:
+    """A/B test per experiment and part of day of the exposed session."""
     calendar = feat.session_calendar(_events(spark, root))
     return exp.test_by_time_of_day(_assignments(spark, root), calendar)
 
@@ -438,6 +472,7 @@ def ab_test_by_segment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ab_cumulative_by_week(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment and week: cumulative counts and test up to the week's end."""
     return exp.cumulative_by_week(_assignments(spark, root))
 
 
@@ -449,10 +484,12 @@ def _lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def csv_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted CSV lines as typed event rows."""
     return csv_lines.csv_scan(_lines(spark, root))
 
 
 def csv_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Non-blank CSV data lines that cannot be read as events."""
     return csv_lines.csv_rejects(_lines(spark, root))
 
 
@@ -462,10 +499,11 @@ def csv_to_parquet(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_features_from_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Feature table built from the converted CSV lines."""
     return ingest.session_features_from_csv(_lines(spark, root), work_dir(spark, "csv_features"))
 
 
-# ------------------------------------------------------------------ trained artefacts for other jobs
+# ------------------------------------------------------------------ artefacts for other jobs
 
 
 def trained_model_dir(spark: SparkSession, root: str) -> str:
