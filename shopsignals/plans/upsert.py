@@ -30,6 +30,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -78,7 +79,18 @@ class FeatureStore:
         return self.read("features", v)
 
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        """Merge ``batch`` (raw event rows) and write state and features as ``version``."""
+        """Merge ``batch`` (raw event rows) and write state and features as ``version``.
+
+        The batch is read several times (partials, touched keys), so it is
+        persisted for the call; a lost block is recomputed from its source.
+        """
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._apply(batch, version)
+        finally:
+            batch.unpersist()
+
+    def _apply(self, batch: DataFrame, version: int) -> None:
         prev = self.latest(below=version)
         sp_batch = session_product_partials(batch)
         ud_batch = user_day_partials(batch)
