@@ -58,16 +58,21 @@ def _artefacts(spark: SparkSession, root: str) -> _Artefacts:
         return _ARTEFACTS[key]
 
 
-def _features(spark: SparkSession, root: str) -> DataFrame:
+def _feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The shared feature table with its ``session_start`` column, built once."""
     a = _artefacts(spark, root)
     with a.lock:
         if a.features_path is None:
             path = os.path.join(a.root, "session_features")
-            feature_table.build_feature_table(_events(spark, root), path)
+            write_table(feat.session_feature_table(_events(spark, root), keep_start=True), path)
             a.features_path = path
     return spark.read.parquet(a.features_path)
 
 
+def _features(spark: SparkSession, root: str) -> DataFrame:
+    return _feature_table(spark, root).select(*feat.FEATURE_COLUMNS)
+
+
 def _eligible(spark: SparkSession, root: str) -> DataFrame:
     return labels.eligible_sessions(_features(spark, root))
 
@@ -311,8 +316,7 @@ def archetypes(spark: SparkSession, root: str) -> DataFrame:
 
 def segment_share_by_week(spark: SparkSession, root: str) -> DataFrame:
     """Weekly segment shares of eligible sessions under the fitted centroids."""
-    events = _events(spark, root)
-    table = labels.eligible_sessions(feat.session_feature_table(events, keep_start=True))
+    table = labels.eligible_sessions(_feature_table(spark, root))
     z = seg.standardize(table, spark.read.parquet(
         os.path.join(_segments_dir(spark, root), "scaler")), keep=["session_start"])
     assigned = seg.assign_segments(z, _centroids(spark, root))

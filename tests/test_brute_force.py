@@ -182,8 +182,7 @@ def test_nudges_follow_rules(spark, data_root, scale):
 
 def test_parquet_roundtrip_is_exact(spark, sf01):
     back = jobs.parquet_roundtrip(spark, sf01)
-    feats = jobs.complete_cases(spark, sf01).sparkSession.read.parquet(
-        jobs._artefacts(spark, sf01).features_path)
+    feats = jobs._features(spark, sf01)
     assert back.schema == feats.schema
     assert sorted(map(repr, back.collect())) == sorted(map(repr, feats.collect()))
 
