@@ -324,10 +324,19 @@ def segment_share_by_week(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kmeans_k_sweep(spark: SparkSession, root: str) -> DataFrame:
-    """Within-cluster squared error of k-means for k = 2..8 (the elbow check for k = 3)."""
+    """Within-cluster squared error of k-means for k = 2..8 (the elbow check for k = 3).
+
+    ``relative_drop`` is the share of the previous k's error removed by one more cluster.
+    """
     z = _z(spark, root, keep=["session_depth", "cart_churn_rate", "relative_price_anchor"])
     rows = seg.k_sweep(z)
-    return spark.createDataFrame(rows, "k int, wcss double, clusters int, lloyd_steps int")
+    out, prev = [], None
+    for k, wcss, clusters, steps in rows:
+        drop = (prev - wcss) / prev if prev else None
+        out.append((k, wcss, drop, clusters, steps))
+        prev = wcss
+    return spark.createDataFrame(
+        out, "k int, wcss double, relative_drop double, clusters int, lloyd_steps int")
 
 
 # ------------------------------------------------------------------ propensity
