@@ -41,7 +41,10 @@ def _eq(a, b, rel):
 
 
 def compare(spark_df, sql: str, tables_dir: str, key, rel=1e-9):
-    """Assert the Spark rows equal the DuckDB rows as a multiset, matched by key."""
+    """Assert the Spark rows equal the DuckDB rows as a multiset, matched by key.
+
+    With ``key=None`` rows are matched after sorting on all columns.
+    """
     con = duck(tables_dir)
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
@@ -49,18 +52,24 @@ def compare(spark_df, sql: str, tables_dir: str, key, rel=1e-9):
     actual = [r.asDict() for r in spark_df.collect()]
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     assert len(actual) == len(expected), (len(actual), len(expected))
-    key = [key] if isinstance(key, str) else list(key)
-    if not key:
-        pairs = [(actual[0], expected[0])] if actual else []
+    if key is None:
+        def order(row):
+            return tuple(repr(_norm(row[c])) for c in names)
+        pairs = list(zip(sorted(actual, key=order), sorted(expected, key=order)))
+        key = names
     else:
-        def k(row):
-            return tuple(_norm(row[c]) for c in key)
-        exp = {k(r): r for r in expected}
-        assert len(exp) == len(expected), "oracle key not unique"
-        pairs = []
-        for r in actual:
-            assert k(r) in exp, ("unexpected key", k(r))
-            pairs.append((r, exp[k(r)]))
+        key = [key] if isinstance(key, str) else list(key)
+        if not key:
+            pairs = [(actual[0], expected[0])] if actual else []
+        else:
+            def k(row):
+                return tuple(_norm(row[c]) for c in key)
+            exp = {k(r): r for r in expected}
+            assert len(exp) == len(expected), "oracle key not unique"
+            pairs = []
+            for r in actual:
+                assert k(r) in exp, ("unexpected key", k(r))
+                pairs.append((r, exp[k(r)]))
     bad = []
     for a, e in pairs:
         for c in names:

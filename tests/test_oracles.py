@@ -17,6 +17,8 @@ def _file(name):
 
 
 CASES = [
+    ("parse_event_time", lambda: _file("parse_event_time"), jobs.parse_event_time, None),
+    ("filter_events", lambda: _file("filter_events"), jobs.filter_events, None),
     ("session_features", lambda: _file("session_features"), jobs.session_features, "user_session"),
     ("user_stats", lambda: _file("user_stats"), jobs.user_stats, "user_id"),
     ("session_stats", lambda: _file("session_stats"), jobs.session_stats, "user_session"),
