@@ -12,8 +12,8 @@ FUNNEL = [
     ("2019-10-01 00:10:00 UTC", "purchase", 1, "electronics", 1000.0, 10, "sess_valid_1"),
 ]
 
-# Edge cases: null category winning focus, cart before view, removes without carts,
-# a free purchase, an unreadable time, a null session and a null user.
+# Edge cases made up for the test: null category winning focus, cart before view, removes
+# without carts, a free purchase, an unreadable time, a null session and a null user.
 EDGES = [
     ("2019-10-05 06:59:59 UTC", "view", 1, "a", 10, 1, "s1"),
     ("2019-10-05 07:00:59 UTC", "cart", 1, "a", 10, 1, "s1"),
