@@ -153,17 +153,18 @@ def fit(texts: DataFrame, voters: int = 400) -> ToxicityModel:
         words = {zlib.crc32(f"{w} ".encode()) >> (32 - _BITS): 5.0 for w in INSULTS}
         return ToxicityModel(words, -4.0)
     terms = [np.frombuffer(t, np.int32) for t in found.terms]
-    toxic, clean = (np.bincount(np.concatenate([np.zeros(0, np.int32), *(t for t, y in zip(terms, given) if y == k)]),
-                                minlength=1 << _BITS) for k in (1, 0))
+    toxic, clean = np.zeros((2, 1 << _BITS), np.int32)
+    for row, y in zip(terms, given):
+        (toxic if y else clean)[row] += 1
     # a term marks toxic rows if chance would hardly put it there so often (log-likelihood ratio)
-    both, base = toxic + clean, np.clip(given.mean(), 0.01, 0.99)
-    share = (toxic + 1e-9) / (both + 1e-9)
-    sure = 2 * (toxic * np.log(share / base) + clean * np.log((1 - share + 1e-9) / (1 - base)))
-    sure = np.where((both > 0) & (share > (1 + base) / 2), sure, 0)
-    sure[sure < _SURE] = 0
+    seen = np.nonzero(toxic > 1)[0]
+    n, m, base = toxic[seen], clean[seen], np.clip(given.mean(), 0.01, 0.99)
+    share = n / (n + m)
+    sure = 2 * (n * np.log(share / base) + m * np.log((1 - share + 1e-9) / (1 - base)))
+    sure[(share <= (1 + base) / 2) | (sure < _SURE)] = 0
     marks = np.argsort(-sure, kind="stable")[:20 * voters]
-    marks = marks[sure[marks] > 0]
-    place = np.full(1 << _BITS, -1)
+    marks = seen[marks[sure[marks] > 0]]
+    place = np.full(1 << _BITS, -1, np.int32)
     place[marks] = np.arange(len(marks))
     rows = [p[p >= 0] for p in (place[t] for t in terms)]
     votes = np.zeros((len(rows), min(voters, len(marks))), bool)
@@ -175,7 +176,7 @@ def fit(texts: DataFrame, voters: int = 400) -> ToxicityModel:
     return ToxicityModel({int(t): float(w) for t, w in zip(marks, weights) if abs(w) > 1e-6}, bias)
 
 
-def labelled_sample(docs: DataFrame, labels: DataFrame, learnable: Column, max_rows: int = 12_000) -> DataFrame:
+def labelled_sample(docs: DataFrame, labels: DataFrame, learnable: Column, max_rows: int = 8_000) -> DataFrame:
     """At most ``max_rows`` labelled texts to learn from, half of them toxic if there are as many.
 
     ``labels`` has ``doc_id`` and ``toxic``; ``learnable`` tells which rows may
