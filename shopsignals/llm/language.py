@@ -10,6 +10,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopsignals.llm.storage import free_name
+
 WINDOW = 256
 _WIDTHS, _FILTERS, _DIM = (2, 3, 4), 16, 8
 _WIDEST = max(_WIDTHS)
@@ -170,5 +172,6 @@ def identify(docs: DataFrame, network: ByteNetwork) -> DataFrame:
                 out.append((network.languages[best], min(1.0, float(mean[best]))))
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
-    found = docs.withColumn("_found", F.pandas_udf(of, "lang_pred string, score double")("text"))
-    return found.select(*(c for c in docs.columns if c not in ("lang_pred", "score")), "_found.*")
+    name = free_name(docs, "_found")
+    found = docs.withColumn(name, F.pandas_udf(of, "lang_pred string, score double")("text"))
+    return found.select(*(c for c in docs.columns if c not in ("lang_pred", "score")), f"{name}.*")

@@ -11,7 +11,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopsignals.llm.storage import materialize
+from shopsignals.llm.storage import free_name, materialize
 
 #: A unit is a line, or a sentence or clause of a line, with the white space after it.
 _UNIT = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:](?!\s)[^\n.!?,;:]*)*(?:[.!?,;:]|\n|$)\s*")
@@ -85,10 +85,10 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
                  F.collect_list(F.when(F.col("doc_id") != F.col("first"), F.col("unit"))).alias("copies"),
                  F.collect_list(F.when(F.col("doc_id") == F.col("first"), F.struct("digest", "unit"))).alias("own")))
     # within the first document, every occurrence but the first is a copy
-    later = later.select(
-        F.col("doc_id").alias("_id"), "copies",
-        F.transform("own", lambda x: x["digest"]).alias("own_digests"),
-        F.transform("own", lambda x: x["unit"]).alias("own_units"))
+    id_, again, cut_ = (free_name(docs, name) for name in ("_id", "_again", "_cut"))
+    later = later.select(F.col("doc_id").alias(id_), F.struct(
+        "copies", F.transform("own", lambda x: x["digest"]).alias("own_digests"),
+        F.transform("own", lambda x: x["unit"]).alias("own_units")).alias(again))
 
     def cut(batches: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.DataFrame]:
         for texts, copies, digests, places in batches:
@@ -110,7 +110,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
             yield pd.DataFrame(out, columns=["text", "removed"])
 
     done = F.pandas_udf(cut, "text string, removed array<struct<start: long, end: long>>")
-    found = (docs.select(*columns).join(later, F.col("doc_id") == F.col("_id"), "left")
-             .withColumn("_cut", done("text", "copies", "own_digests", "own_units")))
-    return found.select(*(F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in columns),
-                        F.col("_cut.removed").alias("removed"))
+    found = (docs.select(*columns).join(later, F.col("doc_id") == F.col(id_), "left")
+             .withColumn(cut_, done("text", f"{again}.copies", f"{again}.own_digests", f"{again}.own_units")))
+    return found.select(*(F.col(f"{cut_}.text").alias("text") if c == "text" else F.col(c) for c in columns),
+                        F.col(f"{cut_}.removed").alias("removed"))

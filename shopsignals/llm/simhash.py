@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopsignals.llm.components import connected_components
-from shopsignals.llm.storage import materialize
+from shopsignals.llm.storage import free_name, materialize
 
 _AT_ONCE = 100_000
 
@@ -112,7 +112,8 @@ def keep_one_of_each(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Rows that repeat a doc_id count as one document; a null doc_id stays, as
     nothing tells whether another row covers it.
     """
-    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
+    name = free_name(docs, "_kept")
+    kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias(name)).distinct()
     columns = docs.columns
-    known = docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col("_kept"), "left_semi")
+    known = docs.filter("doc_id is not null").join(kept, F.col("doc_id") == F.col(name), "left_semi")
     return known.dropDuplicates(["doc_id"]).select(*columns).unionByName(docs.filter("doc_id is null"))
