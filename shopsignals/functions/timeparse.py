@@ -13,7 +13,7 @@ from pyspark.sql import Column, functions as F
 
 _SUFFIX = " UTC"
 # Zero-padded ``yyyy-MM-dd HH:mm:ss`` with a year other than 0000.
-_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_PATTERN = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strip_first_utc(text: Column) -> Column:

@@ -23,7 +23,7 @@ from shopsignals.operators import (
 from shopsignals.plans import feature_table, ingest, scoring, segmentation, training
 from shopsignals.session import work_dir
 from shopsignals.sources import csv_lines
-from shopsignals.sources.tables import read_table, write_table
+from shopsignals.sources.tables import read_table, table_version, write_table
 
 # Boosting settings used by the jobs (the library defaults).
 JOB_MODEL_PARAMS = dict(prop.DEFAULT_PARAMS)
@@ -46,12 +46,13 @@ class _Artefacts:
     model: object = None
 
 
-_ARTEFACTS: dict[tuple[str, str], _Artefacts] = {}
+_ARTEFACTS: dict[tuple[str, str, str], _Artefacts] = {}
 _GUARD = threading.Lock()
 
 
 def _artefacts(spark: SparkSession, root: str) -> _Artefacts:
-    key = (spark.sparkContext.applicationId, os.path.abspath(root))
+    """What was built from the event log as it is now; a changed log starts anew."""
+    key = (spark.sparkContext.applicationId, root, table_version(spark, root, "shop_events"))
     with _GUARD:
         if key not in _ARTEFACTS:
             _ARTEFACTS[key] = _Artefacts(work_dir(spark, "artefacts"))
@@ -98,9 +99,8 @@ def _model_dir(spark: SparkSession, root: str) -> str:
     with a.lock:
         if a.model_dir is None:
             out = os.path.join(a.root, "propensity")
-            training.train_propensity(segmented, out, JOB_MODEL_PARAMS)
+            a.model, _ = training.train_model(segmented, out, JOB_MODEL_PARAMS)
             a.model_dir = out
-            a.model = prop.load_model(out)
     return a.model_dir
 
 

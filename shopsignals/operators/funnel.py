@@ -39,16 +39,15 @@ def daily_funnel(events: DataFrame) -> DataFrame:
                  F.coalesce(F.sum("rev"), F.lit(0.0)).alias("revenue")))
 
 
-def daily_active_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per date: HyperLogLog++ estimates of distinct users and sessions, and exact row counts.
+def daily_active_users_approx(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Per date: HyperLogLog sketch estimates of distinct users and sessions, and exact row counts.
 
-    With ``rsd=0.01`` the estimate's standard error is 1%; small counts are
-    exact. Estimates are bounded by the day's row count.
+    With ``lg_config_k=14`` the estimate's standard error is under 1%. Estimates are bounded by the day's row count.
     """
     ev = _dated(events, ["user_id", "user_session"])
     agg = ev.groupBy("event_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("u"),
-        F.approx_count_distinct("user_session", rsd).alias("s"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).alias("u"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_session", lg_config_k)).alias("s"),
         F.count(F.lit(1)).alias("event_rows"))
     return agg.select("event_date",
                       F.least(F.col("u"), F.col("event_rows")).cast("bigint").alias("active_users"),

@@ -158,7 +158,7 @@ def fit_kmeans(z: DataFrame, k: int = K, seed: int = KMEANS_SEED,
                          for i in new), default=0.0)
             stable = set(new) == set(centroids) and moved <= tol
             centroids = new
-            if stable or iterations >= max_iter:
+            if stable:
                 break
     finally:
         zz.unpersist()

@@ -9,9 +9,7 @@ The feature table is a function of two mergeable partial-aggregate tables:
 Each batch is reduced to the same partials and merged in by key (sums and
 minimums). Only the state rows of sessions and users the batch touches are
 merged; the rest of the state is carried over by an anti-join with the
-touched keys, which are broadcast when their count is at most
-``broadcast_keys`` (a shuffle join otherwise), so the old state is streamed
-through once rather than regrouped. Only the sessions the batch touches, and
+touched keys, so the old state is streamed through once rather than regrouped. Only the sessions the batch touches, and
 the sessions of users it touches, are recomputed; every other feature row is
 carried over unchanged.
 
@@ -43,10 +41,9 @@ from shopsignals.operators.features import (
 class FeatureStore:
     """Versioned partial-aggregate state and feature table under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, broadcast_keys: int = 1_000_000):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self.broadcast_keys = broadcast_keys
 
     def _path(self, part: str, version: int) -> str:
         return os.path.join(self.root, part, f"v={version:09d}")
@@ -58,7 +55,9 @@ class FeatureStore:
         """The newest committed version (below ``below`` when given), or None."""
         try:
             commits = self.spark.read.schema("version int").parquet(self._commits())
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         if below is not None:
             commits = commits.where(F.col("version") < below)
@@ -94,8 +93,8 @@ class FeatureStore:
         prev = self.latest(below=version)
         sp_batch = session_product_partials(batch)
         ud_batch = user_day_partials(batch)
-        touched_sessions = self._keys(batch.select("user_session").distinct())
-        touched_users = self._keys(batch.select("user_id").distinct())
+        touched_sessions = batch.select("user_session").distinct()
+        touched_users = batch.select("user_id").distinct()
         if prev is None:
             sp_all = merge_session_product_partials(sp_batch)
             ud_all = merge_user_day_partials(ud_batch)
@@ -121,7 +120,7 @@ class FeatureStore:
         else:
             old = self.read("features", prev)
             of_users = old.join(touched_users, "user_id", "left_semi").select("user_session")
-            affected = self._keys(touched_sessions.unionByName(of_users).distinct())
+            affected = touched_sessions.unionByName(of_users).distinct()
             carried = _null_safe(old, affected, "user_session", "left_anti")
         sp_aff = _null_safe(sp, affected, "user_session", "left_semi")
         sessions = sessions_from_partials(sp_aff)
@@ -132,10 +131,6 @@ class FeatureStore:
         table.write.mode("overwrite").parquet(self._path("features", version))
         self._commit(version)
 
-    def _keys(self, keys: DataFrame) -> DataFrame:
-        """The key table, marked for broadcast when its row count is within the limit."""
-        return F.broadcast(keys) if keys.count() <= self.broadcast_keys else keys
-
 
 def _null_safe(left: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:
     """Semi or anti join on ``column`` in which a null key matches a null key."""
@@ -151,10 +146,15 @@ def _empty_features_schema(spark: SparkSession):
                                users_from_partials(user_day_partials(empty))).schema
 
 
-def upsert_batches(spark: SparkSession, batches: list[DataFrame], root: str) -> DataFrame:
-    """Apply ``batches`` in order as versions 1, 2, ... and return the final feature table."""
+def upsert_batches(spark: SparkSession, batches: list[DataFrame], root: str, first_id: int = 1) -> DataFrame:
+    """Apply ``batches``, numbered from ``first_id`` on, and return the final feature table.
+
+    Batches committed already are skipped, so a list that failed midway can be
+    given again as it was. Give new batches the numbers that follow.
+    """
     store = FeatureStore(spark, root)
-    start = (store.latest() or 0) + 1
-    for i, batch in enumerate(batches):
-        store.apply_batch(batch, start + i)
+    done = store.latest() or 0
+    for number, batch in enumerate(batches, first_id):
+        if number > done:
+            store.apply_batch(batch, number)
     return store.features()

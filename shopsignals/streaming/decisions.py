@@ -3,11 +3,8 @@
 The model is loaded once, before the stream starts; a missing model fails
 there. Redelivered requests are dropped by ``request_id`` with streaming
 deduplication whose state lives in the checkpoint, so a restart keeps it.
-By default every id ever seen is remembered, which is exact however late a
-copy arrives (use the RocksDB state store for large states). With
-``max_delay`` the state is bounded instead by an event-time watermark
-(``dropDuplicatesWithinWatermark``), and rows more than ``max_delay`` behind
-the newest ``received_at`` are dropped as late. Each micro-batch is written to
+Every id ever seen is remembered, which is exact however late a copy arrives
+(use the RocksDB state store for large states). Each micro-batch is written to
 its own ``batch=<id>`` folder in overwrite mode, so a batch replayed after a
 failure replaces its earlier output instead of adding to it.
 """
@@ -26,23 +23,8 @@ from shopsignals.plans.scoring import decide_valid
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp_ntz, user_session string, body string"
 
 
-def deduplicated(stream: DataFrame, key: str, event_time: str,
-                 max_delay: str | None = None) -> DataFrame:
-    """Drop repeated ``key`` values of a stream.
-
-    Without ``max_delay`` every key seen is kept in the state (exact). With it,
-    state is bounded by a watermark on ``event_time`` and late rows are dropped.
-    """
-    if max_delay is None:
-        return stream.dropDuplicates([key])
-    with_ts = stream.withColumn("_event_ts", F.col(event_time).cast("timestamp"))
-    return (with_ts.withWatermark("_event_ts", max_delay)
-            .dropDuplicatesWithinWatermark([key]).drop("_event_ts"))
-
-
 def start_decision_stream(spark: SparkSession, source_dir: str, model_dir: str, out_dir: str,
-                          checkpoint_dir: str, max_delay: str | None = None,
-                          available_now: bool = True, max_files_per_trigger: int | None = None
+                          checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None
                           ) -> StreamingQuery:
     """Start the stream over Parquet request files landing in ``source_dir``.
 
@@ -53,7 +35,7 @@ def start_decision_stream(spark: SparkSession, source_dir: str, model_dir: str,
     reader = spark.readStream.schema(REQUEST_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    requests = deduplicated(reader.parquet(source_dir), "request_id", "received_at", max_delay)
+    requests = reader.parquet(source_dir).dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         validated = validate_requests(batch).persist()

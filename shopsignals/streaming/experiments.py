@@ -2,8 +2,7 @@
 
 Assignments that cannot count (unknown conversion, other arm) are filtered
 first; copies of an ``assignment_id`` are then dropped by streaming
-deduplication kept in the checkpoint (exact by default; bounded by a
-watermark on ``assigned_at`` when ``max_delay`` is given). The
+deduplication kept in the checkpoint, however late they come. The
 counts are a streaming aggregate in complete mode, and every micro-batch
 overwrites the small counts table with the current totals, so a replayed
 batch rewrites the same rows.
@@ -19,22 +18,20 @@ from pyspark.sql.streaming import StreamingQuery
 from shopsignals.operators.experiments import (
     COUNT_COLUMNS, CONTROL, TREATMENT, with_rates,
 )
-from shopsignals.streaming.decisions import deduplicated
 
 ASSIGNMENT_SCHEMA = ("assignment_id bigint, experiment string, arm string, "
                      "user_session string, converted boolean, assigned_at timestamp_ntz")
 
 
 def start_counts_stream(spark: SparkSession, source_dir: str, out_dir: str,
-                        checkpoint_dir: str, max_delay: str | None = None,
-                        available_now: bool = True,
+                        checkpoint_dir: str, available_now: bool = True,
                         max_files_per_trigger: int | None = None) -> StreamingQuery:
     reader = spark.readStream.schema(ASSIGNMENT_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.parquet(source_dir)
     counted = stream.where(F.col("converted").isNotNull() & F.col("arm").isin(CONTROL, TREATMENT))
-    unique = deduplicated(counted, "assignment_id", "assigned_at", max_delay)
+    unique = counted.dropDuplicates(["assignment_id"])
     ctrl = F.col("arm") == F.lit(CONTROL)
     conv = F.col("converted")
     counts = unique.groupBy("experiment").agg(

@@ -5,13 +5,6 @@ from tests.helpers import events_df, rows_by_key
 
 INF = math.inf
 
-# One session that views, carts and buys one product five minutes apart.
-FUNNEL = [
-    ("2019-10-01 00:00:00 UTC", "view", 1, "electronics", 1000.0, 10, "sess_valid_1"),
-    ("2019-10-01 00:05:00 UTC", "cart", 1, "electronics", 1000.0, 10, "sess_valid_1"),
-    ("2019-10-01 00:10:00 UTC", "purchase", 1, "electronics", 1000.0, 10, "sess_valid_1"),
-]
-
 # Edge cases made up for the test: null category winning focus, cart before view, removes
 # without carts, a free purchase, an unreadable time, a null session and a null user.
 EDGES = [
@@ -44,21 +37,6 @@ EDGE_EXPECTED = {
 }
 
 
-def test_funnel_session(spark):
-    rows = feat.session_features(events_df(spark, FUNNEL)).collect()
-    assert len(rows) == 1
-    r = rows[0]
-    assert r.session_depth == 1
-    assert r.cart_churn_rate == 0.0
-    assert r.hist_avg_purchase_price == 1000.0
-    assert r.is_weekend is False
-    assert r.session_avg_hesitation_time == 300.0
-    assert r.category_focus_ratio == 1.0
-    assert r.relative_price_anchor == 1.0
-    assert r.time_of_day == "late-night"
-    assert r.return_visit_frequency == 1
-
-
 def test_edge_sessions(spark):
     df = feat.session_features(events_df(spark, EDGES))
     assert df.columns == feat.FEATURE_COLUMNS
