@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -19,36 +20,62 @@ from shopsignals.llm.storage import materialize
 
 #: White space as the tokenizer's normalizer sees it (Python's own also has \x1c to \x1f).
 _WORD = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-_ODD = re.compile("[\x1c-\x1f]")
+#: Characters whose white space or lower case Python may see otherwise than the tokenizer.
+_ODD = re.compile("[\x1c-\x1f\u0100-\U0010ffff]")
+_WIDE = re.compile("[\u0100-\U0010ffff]")
+_MARKS = ".,;:!?%$#&*"
+#: Byte-level vocabularies write a byte as its Latin-1 character if that prints, else as the next one from U+0100 on.
+_BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class WordEncoder:
-    """Ids of whole texts for a tokenizer that drops white space.
+    """Ids of whole texts for a byte-level tokenizer that drops white space and case.
 
-    Such a tokenizer encodes every run between white space by itself, so ids
-    of runs seen before are looked up. ``most`` bounds the runs remembered.
+    Such a tokenizer encodes every run between white space by itself, and
+    letters apart from marks, so ids of runs seen before are looked up.
+    ``most`` bounds the runs remembered: when so many are new, those not used
+    since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_json: str, most: int = 500_000):
+    def __init__(self, tokenizer_json: str, most: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
         self.most = most
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
         """The ids, as little-endian unsigned 32-bit numbers."""
-        words = _WORD.findall(text) if _ODD.search(text) else text.split()
-        known = self.known
+        words = _WORD.findall(text) if _ODD.search(text) else text.lower().split()
         try:
-            return b"".join([known[w] for w in words])
+            return b"".join([self.known[w] for w in words])
         except KeyError:
-            if len(known) > self.most:
-                known.clear()
-            new = [w for w in set(words) if w not in known]
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-            return b"".join([known[w] for w in words])
+            if len(self.known) > self.most:
+                self.known, self.before = {}, self.known
+            for w in set(words).difference(self.known):
+                self._ids(w)
+            return b"".join([self.known[w] for w in words])
+
+    def _ids(self, word: str) -> bytes:
+        ids = self.known.get(word)
+        if ids is None:
+            ids = self.known[word] = self.before.get(word) or self._encode(word)
+        return ids
+
+    def _encode(self, word: str) -> bytes:
+        """The ids of one word; marks after a letter or digit are encoded apart from it."""
+        core = word.rstrip(_MARKS)
+        if core != word and core[-1:].isalnum():
+            return self._ids(core) + self._ids(word[len(core):])
+        if word.isalpha() and word.islower() and not _WIDE.search(word):
+            # lower-case letters need none of the tokenizer's steps before its model
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTES)
+            ids = [t.id for t in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(word, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
 
 
 @lru_cache(maxsize=2)

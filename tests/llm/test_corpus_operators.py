@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from shopsignals.llm import bpe, chat, components, language, lines, merkle, packing, passages, queries, simhash, toxicity, vectors
 
@@ -184,3 +185,16 @@ def test_odd_rows_and_empty_tables(odd):
         model = toxicity.fit(toxicity.labelled_sample(docs, labels, half))
         assert docs.select(toxicity.toxicity_column(F.col("text"), model)).count() == n
     assert vectors.near_vectors(empty.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding"))).count() == 0
+
+
+def test_word_encoder_gives_the_tokenizer_s_ids():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        encode = packing.WordEncoder(file.read(), most=5)
+    tokenizer = Tokenizer.from_file(path)
+    # made up: marks after letters and digits, other alphabets, odd white space, special tokens as text
+    odd = ["", "...", "It's, I'M!? 12%. (a).", "\u00c0\u00c9., \u00df. \u00b5. \u00aa. \u00bc.", "e\u0301. \u0130x \u03a3\u03b1\u03c2. \u01c5.",
+           "A\x1cb x\x85y\xa0z", "x<|endoftext|>y. <|startoftext|>.", "word word. Word, word"]
+    for text in odd * 2:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == np.array(ids, "<u4").tobytes(), text
