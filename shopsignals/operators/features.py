@@ -7,7 +7,7 @@ aggregate. ``session_features`` composes the same definitions into the
 eleven-column feature table, planned for large, skewed logs:
 
 * Session-side values come from one scan. Rows are first reduced per
-  (session, product, category) with a map-side partial aggregate, so even a
+  (session, product, category, user) with a map-side partial aggregate, so even a
   crawler session holding a large share of all rows is spread over many tasks
   by product. The reduced rows are then hash-partitioned once by session;
   product- and category-level values are window aggregates inside that
@@ -62,9 +62,13 @@ def _is(kind: str) -> Column:
     return F.col("event_type") == F.lit(kind)
 
 
-def _first_row_key() -> Column:
-    """Ordering key of a session's first row: parsed time, then user id, nulls first."""
-    return F.struct(_t().alias("t"), F.col("user_id").alias("user_id"))
+def first_row_key(start: Column, n_no_time: Column) -> Column:
+    """Ordering key of one user's first row in a session: parsed time, then user id, nulls first.
+
+    Taken from rows already reduced per user: the smallest of a struct cannot
+    be kept in a hash aggregate, and would sort the raw log.
+    """
+    return F.struct(F.when(n_no_time == 0, start).alias("t"), F.col("user_id").alias("user_id"))
 
 
 def weekend_flag(start: Column) -> Column:
@@ -127,11 +131,19 @@ def user_stats(events: DataFrame) -> DataFrame:
 def session_stats(events: DataFrame) -> DataFrame:
     """Per session: the user of its first row, its view count, start time and mean price."""
     ev = _typed(events.select("event_time", "event_type", "price", "user_id", "user_session"))
-    return (ev.groupBy("user_session")
-            .agg(F.min(_first_row_key()).getField("user_id").alias("user_id"),
-                 F.count_if(_is(VIEW)).alias("session_depth"),
-                 F.min(_t()).alias("session_start"),
-                 F.avg("price").alias("session_avg_price")))
+    per_user = (ev.groupBy("user_session", "user_id")
+                .agg(F.count_if(_is(VIEW)).alias("n_views"),
+                     F.min(_t()).alias("start"),
+                     F.count_if(_t().isNull()).alias("n_no_time"),
+                     F.sum("price").alias("price_sum"),
+                     F.count("price").alias("price_n")))
+    first_row = first_row_key(F.col("start"), F.col("n_no_time"))
+    return (per_user.groupBy("user_session")
+            .agg(F.min(first_row).getField("user_id").alias("user_id"),
+                 F.sum("n_views").alias("session_depth"),
+                 F.min("start").alias("session_start"),
+                 F.when(F.sum("price_n") > 0, F.sum("price_sum") / F.sum("price_n"))
+                  .alias("session_avg_price")))
 
 
 def first_touches(events: DataFrame) -> DataFrame:
@@ -194,21 +206,27 @@ def session_calendar(events: DataFrame) -> DataFrame:
 
 
 def session_product_partials(events: DataFrame) -> DataFrame:
-    """Every row reduced per (session, product, category code).
+    """Every row reduced per (session, product, category code) and user.
 
     These partial aggregates merge by sum and min, so they are also the state
-    kept between batches by incremental maintenance of the feature table.
+    kept between batches by incremental maintenance of the feature table. Rows
+    without a session get no product or category, as their hesitation and
+    focus are never used: they shrink to a row per user.
     """
     ev = _typed(events.select("event_time", "event_type", "product_id", "category_code",
                               "price", "user_id", "user_session"))
-    return (ev.groupBy("user_session", "product_id", "category_code")
+    keyed = F.col("user_session").isNotNull()
+    ev = ev.withColumns({c: F.when(keyed, F.col(c)) for c in ("product_id", "category_code")})
+    return (ev.groupBy("user_session", "product_id", "category_code", "user_id")
             .agg(F.count_if(_is(VIEW)).alias("n_views"),
                  F.min(F.when(_is(VIEW), _t())).alias("first_view"),
                  F.min(F.when(_is(CART) | _is(PURCHASE), _t())).alias("first_action"),
                  F.min(_t()).alias("start"),
                  F.sum("price").alias("price_sum"),
                  F.count("price").alias("price_n"),
-                 F.min(_first_row_key()).alias("first_row")))
+                 F.count_if(_t().isNull()).alias("n_no_time"))
+            .withColumn("first_row", first_row_key(F.col("start"), F.col("n_no_time")))
+            .drop("user_id", "n_no_time"))
 
 
 def merge_session_product_partials(partials: DataFrame) -> DataFrame:

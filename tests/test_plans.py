@@ -3,7 +3,7 @@
 import pytest
 
 from shopsignals import jobs
-from shopsignals.operators import features as feat, funnel
+from shopsignals.operators import features as feat, funnel, quality
 from shopsignals.sources import read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas",
@@ -37,6 +37,21 @@ def test_feature_plan_shape(spark, sf001):
     assert plan.count("Exchange") <= 5
 
 
+@pytest.mark.parametrize("fn", [feat.session_features, feat.session_stats, quality.session_user_conflicts])
+def test_raw_rows_are_hashed_not_sorted(spark, sf001, fn):
+    """The aggregate next to each scan keeps its groups in a hash table."""
+    plan = fn(read_table(spark, sf001, "shop_events"))._jdf.queryExecution().sparkPlan().toString()
+    above = [line for line in plan.splitlines() if "Aggregate" in line or "FileScan" in line]
+    nearest = [above[k - 1] for k, line in enumerate(above) if "FileScan" in line]
+    assert nearest and all("HashAggregate" in line and "Object" not in line for line in nearest)
+
+
+def test_quality_report_shuffles_whole_rows_once(spark, sf001):
+    plan = _plan(quality.event_quality_report(read_table(spark, sf001, "shop_events")))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "brand" in line]
+    assert len({line.split("Exchange")[1] for line in shuffles}) == 1
+
+
 def test_dau_estimates_within_bound(spark, sf01):
     from pyspark.sql import functions as F
     from shopsignals.operators.events import parse_event_time
