@@ -96,7 +96,12 @@ def _distance(features: tuple[str, ...], centroid: tuple[float, ...]) -> Column:
 
 
 def nearest(features: tuple[str, ...], centroids: dict[int, tuple[float, ...]]) -> Column:
-    """struct(d, id) of the nearest centroid by squared distance; ties go to the lower id."""
+    """struct(d, id) of the nearest centroid by squared distance; ties go to the lower id.
+
+    Null without centroids, as an empty population has.
+    """
+    if not centroids:
+        return F.lit(None).cast("struct<d: double, id: int>")
     return F.array_min(F.array(*[
         F.struct(_distance(features, c).alias("d"), F.lit(int(i)).alias("id"))
         for i, c in sorted(centroids.items())]))

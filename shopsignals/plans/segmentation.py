@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from shopsignals.operators.features import FEATURE_COLUMNS
 from shopsignals.operators.labels import complete_cases, eligible_sessions
 from shopsignals.operators.segments import (
-    CLUSTER, K, KMEANS_MAX_ITER, KMEANS_SEED, assign_segments, centroid_frame, fit_kmeans,
-    renumbered, scaler_fit, segment_profile, standardize,
+    CLUSTER, K, KMEANS_MAX_ITER, KMEANS_SEED, KMeansFit, assign_segments, centroid_frame,
+    fit_kmeans, renumbered, scaler_fit, segment_profile, standardize,
 )
 from shopsignals.sources.tables import write_table
 
@@ -50,7 +50,10 @@ def segment_sessions(features: DataFrame, out_dir: str, k: int = K, seed: int =
     if n_eligible == 0:
         write_table(eligible.withColumn(CLUSTER, eligible["session_depth"].cast("int")),
                     segments_path)
-        return spark.read.parquet(segments_path)
+        write_table(centroid_frame(spark, KMeansFit((), {}, {}, {}, {}, 0)), os.path.join(out_dir, "centroids"))
+        result = spark.read.parquet(segments_path)
+        write_table(segment_profile(result), os.path.join(out_dir, "profile"))
+        return result
     fit = renumbered(fit_kmeans(z, k=k, seed=seed, max_iter=max_iter))
     write_table(centroid_frame(spark, fit), os.path.join(out_dir, "centroids"))
     segmented = assign_segments(z, fit.centroids).select(*FEATURE_COLUMNS, CLUSTER)

@@ -39,6 +39,13 @@ def test_small_daily_counts_are_close(spark):
     assert [r[0] for r in seen] == [15]
 
 
+def test_segments_of_no_events_are_empty(spark, sf001, scratch):
+    events = spark.read.parquet(os.path.join(sf001, "shop_events.parquet"))
+    events.limit(0).write.parquet(os.path.join(scratch, "shop_events.parquet"))
+    for job in (jobs.kmeans_fit, jobs.segment_assign, jobs.segment_share_by_week, jobs.segment_profile):
+        assert job(spark, scratch).collect() == []
+
+
 def test_auc_of_no_rows_is_null(spark):
     row = roc_auc(spark.createDataFrame([], "score double, label int")).first()
     assert tuple(row) == (None, 0, 0)
