@@ -81,10 +81,35 @@ def test_lines_keep_one_of_equal_and_near(spark):
     near = line.replace("word7 ", "word7s ")
     docs = spark.createDataFrame([(1, f"{line}\nshort one"), (2, f"own text of document number two\n{line.upper()} \nshort one"),
                                   (3, near), (4, None), (5, "")], "doc_id long, text string")
-    got = {r.doc_id: (r.text, list(r.removed_lines)) for r in lines.drop_repeated_lines(docs, max_bits=8).collect()}
+    got = {r.doc_id: (r.text, list(r.removed_lines)) for r in lines.drop_repeated_lines(docs).collect()}
     assert got[1] == (f"{line}\nshort one", []) and got[4] == (None, []) and got[5] == ("", [])
     assert got[2] == ("own text of document number two\nshort one", [1])
-    assert got[3][1] in ([], [0])
+    assert got[3][1] == [0]
+
+
+def test_lines_find_what_comparing_every_pair_finds(spark):
+    # lines made up for the test, each with a copy in which some words are others
+    rng = random.Random(5)
+
+    def word():
+        return "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9)))
+
+    rows = []
+    for k in range(160):
+        words = [word() for _ in range(rng.choice((5, 6, 8, 12, 20, 40, 90, 150)))]
+        other = list(words)
+        for at in rng.sample(range(len(words)), max(1, len(words) * rng.randint(5, 25) // 100)):
+            other[at] = word()
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(other))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    x, y = docs.alias("x"), docs.alias("y")
+    edits = F.levenshtein("x.text", "y.text") / F.greatest(F.length("x.text"), F.length("y.text"))
+    near = {r[0] for r in x.join(y, F.col("x.doc_id") < F.col("y.doc_id")).filter(edits <= 0.2).select("y.doc_id").collect()}
+    gone = {r.doc_id for r in lines.drop_repeated_lines(docs).filter("size(removed_lines) > 0").collect()}
+    assert len(near) > 80 and gone <= near
+    for low, high in ((0, 8), (8, 30), (30, 200)):
+        some = {k for k in near if low <= len(rows[k][1].split()) <= high}
+        assert len(gone & some) >= 0.95 * len(some)
 
 
 def test_packing_covers_every_token_once(documents, odd):
