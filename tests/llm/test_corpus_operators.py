@@ -83,10 +83,20 @@ def test_lines_keep_one_of_equal_and_near(spark):
                                   (3, near), (4, None), (5, "")], "doc_id long, text string")
     got = {r.doc_id: (r.text, list(r.removed_lines)) for r in lines.drop_repeated_lines(docs).collect()}
     assert got[1] == (f"{line}\nshort one", []) and got[4] == (None, []) and got[5] == ("", [])
-    assert got[2] == ("own text of document number two\nshort one", [1])
+    assert got[2] == ("own text of document number two", [1, 2])
     assert got[3][1] == [0]
 
 
+def test_lines_drop_copies_of_any_length_and_script(spark):
+    # lines made up for the test
+    cells, chinese = "\t".join(f"cell{k}" for k in range(30)), "".join(chr(0x4E00 + 37 * k) for k in range(60))
+    near = chinese[:30] + "\u4e01" + chinese[31:]
+    docs = spark.createDataFrame([(1, f"Menu\n\n{cells}\n \r\n{chinese}"), (2, f"menu\n\n{cells}\n \r\n{chinese}\nown"),
+                                  (3, near)], "doc_id long, text string")
+    got = {r.doc_id: list(r.removed_lines) for r in lines.drop_repeated_lines(docs).collect()}
+    assert got == {1: [], 2: [0, 2, 4], 3: [0]}
+
+
 def test_lines_find_what_comparing_every_pair_finds(spark):
     # lines made up for the test, each with a copy in which some words are others
     rng = random.Random(5)
