@@ -6,7 +6,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -28,6 +28,10 @@ _MARKS = ".,;:!?%$#&*"
 _BYTES = {b: 256 + n for n, b in enumerate([*range(33), *range(127, 161), 173])}
 
 
+#: From a histogram of lengths and a window to the places of all pieces; see ``plan_windows``.
+Plan = Callable[[np.ndarray, int], list[tuple[int, int, int, int, int, int]]]
+
+
 class WordEncoder:
     """Ids of whole texts for a byte-level tokenizer that drops white space and case.
 
@@ -198,7 +202,7 @@ def plan_windows(histogram: np.ndarray, window: int) -> list[tuple[int, int, int
     return slots
 
 
-def pack(pieces: DataFrame, window: int) -> DataFrame:
+def pack(pieces: DataFrame, window: int, plan: Plan = plan_windows) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of at most ``window`` ids.
 
     Only the histogram of lengths (``window`` numbers) reaches the driver, and
@@ -211,7 +215,7 @@ def pack(pieces: DataFrame, window: int) -> DataFrame:
     for length, n in pieces.groupBy("length").count().collect():
         histogram[length] = n
     slots = spark.createDataFrame(
-        plan_windows(histogram, window),
+        plan(histogram, window),
         "of_length long, first long, last long, first_sequence long, first_offset long, each long")
     groups = max(1, int(histogram.sum() ** 0.5))
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopsignals.llm import bpe, chat, language, lines, merkle, packing, passages, simhash, toxicity, vectors
+from shopsignals.llm import best_fit, bpe, chat, language, lines, merkle, packing, passages, simhash, toxicity, vectors
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,6 +69,11 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return packing.pack_documents(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
 
 
+def best_fit_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document goes in the fewest sequences of 2048 tokens."""
+    return best_fit.pack_best_fit(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the lines that it or an earlier one has already."""
     return lines.drop_repeated_lines(_table(spark, folder, "documents"))
