@@ -17,10 +17,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shopsignals.operators import (
-    decisions as dec, events as ev_ops, experiments as exp, features as feat, funnel,
-    labels, propensity as prop, quality, segments as seg,
+    decisions as dec, events as ev_ops, experiment_value as value, experiments as exp,
+    features as feat, funnel, labels, propensity as prop, quality, segments as seg, serving_skew,
+)
+from shopsignals.plans import (
+    feature_table, ingest, scoring, segmentation, training, weekly_segments,
 )
-from shopsignals.plans import feature_table, ingest, scoring, segmentation, training
 from shopsignals.session import work_dir
 from shopsignals.sources import csv_lines
 from shopsignals.sources.tables import read_table, table_version, write_table
@@ -41,6 +43,7 @@ class _Artefacts:
     root: str
     lock: threading.Lock = field(default_factory=threading.Lock)
     features_path: str | None = None
+    at_cart_path: str | None = None
     segments_dir: str | None = None
     model_dir: str | None = None
     model: object = None
@@ -74,6 +77,16 @@ def _features(spark: SparkSession, root: str) -> DataFrame:
     return _feature_table(spark, root).select(*feat.FEATURE_COLUMNS)
 
 
+def _at_cart(spark: SparkSession, root: str) -> DataFrame:
+    a = _artefacts(spark, root)
+    with a.lock:
+        if a.at_cart_path is None:
+            out = os.path.join(a.root, "at_cart")
+            feature_table.build_features_at_cart(_events(spark, root), out)
+            a.at_cart_path = os.path.join(out, "features")
+    return spark.read.parquet(a.at_cart_path)
+
+
 def _eligible(spark: SparkSession, root: str) -> DataFrame:
     return labels.eligible_sessions(_features(spark, root))
 
@@ -109,8 +122,9 @@ def _centroids(spark: SparkSession, root: str) -> dict:
         spark.read.parquet(os.path.join(_segments_dir(spark, root), "centroids")))
 
 
-def _z(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
-    eligible = _eligible(spark, root)
+def _z(spark: SparkSession, root: str, keep: list[str] | None = None,
+       table: DataFrame | None = None) -> DataFrame:
+    eligible = labels.eligible_sessions(_features(spark, root) if table is None else table)
     return seg.standardize(eligible, seg.scaler_fit(eligible), keep=keep)
 
 
@@ -275,6 +289,11 @@ def feature_summary(spark: SparkSession, root: str) -> DataFrame:
         pop.select("positive_labels").scalar().alias("positive_labels"))
 
 
+def features_at_cart(spark: SparkSession, root: str) -> DataFrame:
+    """Per session with a cart: its features as known at the first cart, and whether it then bought."""
+    return _at_cart(spark, root)
+
+
 # ------------------------------------------------------------------ segmentation
 
 
@@ -323,6 +342,12 @@ def segment_share_by_week(spark: SparkSession, root: str) -> DataFrame:
     return seg.share_by_week(assigned).select("week_start", seg.CLUSTER, "n_sessions", "share")
 
 
+def segments_weekly_refit(spark: SparkSession, root: str) -> DataFrame:
+    """Per week and segment: centroids refitted from those of the week before, and how far they moved."""
+    z = _z(spark, root, keep=["session_start"], table=_feature_table(spark, root))
+    return weekly_segments.refit_weekly(z, _centroids(spark, root), work_dir(spark, "weekly_segments"))
+
+
 def kmeans_k_sweep(spark: SparkSession, root: str) -> DataFrame:
     """Within-cluster squared error of k-means for k = 2..8 (the elbow check for k = 3).
 
@@ -364,6 +389,12 @@ def train_propensity(spark: SparkSession, root: str) -> DataFrame:
     return prop.load_metrics(spark, _model_dir(spark, root))
 
 
+def train_purchase_model(spark: SparkSession, root: str) -> DataFrame:
+    """Metrics of a model trained on real purchases after a cart, from what was known at the cart."""
+    return training.train_purchase_model(_at_cart(spark, root), work_dir(spark, "purchase_model"),
+                                         JOB_MODEL_PARAMS)
+
+
 def propensity_fit(spark: SparkSession, root: str) -> DataFrame:
     """Per model input: its importance in the trained boosted trees."""
     _model_dir(spark, root)
@@ -441,6 +472,11 @@ def decide_sessions(spark: SparkSession, root: str) -> DataFrame:
     return decided.select("user_session", *scoring.DECISION_COLUMNS)
 
 
+def serving_feature_skew(spark: SparkSession, root: str) -> DataFrame:
+    """Per feature: its mean in valid requests and in the feature table, and how far they are apart."""
+    return serving_skew.serving_feature_skew(_requests(spark, root), _features(spark, root))
+
+
 # ------------------------------------------------------------------ experiments
 
 
@@ -489,6 +525,21 @@ def ab_cumulative_by_week(spark: SparkSession, root: str) -> DataFrame:
     return exp.cumulative_by_week(_assignments(spark, root))
 
 
+def ab_assignment_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: repeated rows, bad arms, unknown outcomes, sessions in both arms, uneven arms."""
+    return value.assignment_audit(_assignments(spark, root))
+
+
+def ab_sequential_test(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: a test that stays valid although it is read every week."""
+    return value.sequential_test(_assignments(spark, root))
+
+
+def nudge_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: extra revenue per exposed session, with a 95% interval, and in total."""
+    return value.nudge_revenue(_assignments(spark, root), _events(spark, root))
+
+
 # ------------------------------------------------------------------ CSV ingest
 
 

@@ -116,11 +116,15 @@ def users_from_partials(user_days: DataFrame) -> DataFrame:
                 F.sum("n_removes").alias("total_removes"),
                 F.sum("purchase_sum").alias("purchase_sum"),
                 F.sum("purchase_n").alias("purchase_n")))
-    return agg.select(
-        "user_id", "return_visit_frequency", "total_carts", "total_removes",
-        F.when(F.col("purchase_n") > 0, F.col("purchase_sum") / F.col("purchase_n"))
-         .alias("hist_avg_purchase_price"),
-        _cart_churn(F.col("total_removes"), F.col("total_carts")).alias("cart_churn_rate"))
+    return agg.select("user_id", "return_visit_frequency", "total_carts", "total_removes",
+                      *user_ratios())
+
+
+def user_ratios() -> list[Column]:
+    """Mean purchase price and cart churn of a user's totals."""
+    return [F.when(F.col("purchase_n") > 0, F.col("purchase_sum") / F.col("purchase_n"))
+             .alias("hist_avg_purchase_price"),
+            _cart_churn(F.col("total_removes"), F.col("total_carts")).alias("cart_churn_rate")]
 
 
 def user_stats(events: DataFrame) -> DataFrame:
@@ -280,12 +284,15 @@ def sessions_from_partials(sp: DataFrame) -> DataFrame:
                   .alias("max_cat_view_count")))
 
 
-def features_from_parts(sessions: DataFrame, users: DataFrame,
-                        keep_start: bool = False) -> DataFrame:
-    """Join session values with user values and derive the eleven feature columns."""
-    u = users.select("user_id", "return_visit_frequency", "hist_avg_purchase_price",
+def features_from_parts(sessions: DataFrame, users: DataFrame, keep_start: bool = False,
+                        on: str = "user_id") -> DataFrame:
+    """Join session values with user values and derive the eleven feature columns.
+
+    User values are looked up by ``user_id``, or by ``user_session`` where each session has its own.
+    """
+    u = users.select(on, "return_visit_frequency", "hist_avg_purchase_price",
                      "cart_churn_rate")
-    joined = sessions.join(u, "user_id", "left")
+    joined = sessions.join(u, on, "left")
     start = F.col("session_start")
     keyed = F.col("user_session").isNotNull()
     d = FEATURE_DEFAULTS

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shopsignals import jobs
-from shopsignals.operators import population_sql
+from shopsignals.operators import experiment_value_sql, population_sql
 from tests.oracle import compare
 
 OPS_DIR = os.path.join(os.path.dirname(jobs.__file__), "operators")
@@ -20,6 +20,10 @@ CASES = [
     ("parse_event_time", lambda: _file("parse_event_time"), jobs.parse_event_time, None),
     ("filter_events", lambda: _file("filter_events"), jobs.filter_events, None),
     ("session_features", lambda: _file("session_features"), jobs.session_features, "user_session"),
+    ("features_at_cart", lambda: _file("features_at_cart"), jobs.features_at_cart, "user_session"),
+    ("nudge_revenue", lambda: experiment_value_sql.NUDGE_REVENUE_SQL, jobs.nudge_revenue, "experiment"),
+    ("assignment_audit_counts", lambda: experiment_value_sql.ASSIGNMENT_AUDIT_COUNTS_SQL,
+     lambda spark, root: jobs.ab_assignment_audit(spark, root).drop("even_split_p"), "experiment"),
     ("user_stats", lambda: _file("user_stats"), jobs.user_stats, "user_id"),
     ("session_stats", lambda: _file("session_stats"), jobs.session_stats, "user_session"),
     ("first_touches", lambda: _file("first_touches"), jobs.first_touches,
