@@ -13,8 +13,14 @@ from pyspark.sql import functions as F
 
 from shopsignals.llm.storage import free_name, materialize
 
+#: Marks that end a sentence or clause before white space, and those that end it anywhere.
+_MARKS, _WIDE_MARKS = ".!?,;:", "。！？，；：、．؟،؛۔।॥"
 #: A unit is a line, or a sentence or clause of a line, with the white space after it.
-_UNIT = re.compile(r"[^\n.!?,;:]*(?:[.!?,;:](?!\s)[^\n.!?,;:]*)*(?:[.!?,;:]|\n|$)\s*")
+_UNIT = re.compile(rf"[^\n{_MARKS}{_WIDE_MARKS}]*(?:[{_MARKS}](?!\s)[^\n{_MARKS}{_WIDE_MARKS}]*)*"
+                   rf"(?:[{_MARKS}{_WIDE_MARKS}]|\n|$)\s*")
+#: A letter of a script without spaces (Thai to Khmer, kana, Chinese characters) counts as a word.
+_UNSPACED = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+_WORD = re.compile(rf"[{_UNSPACED}]|[^\s{_UNSPACED}]+")
 _WHOLE = 3
 
 
@@ -23,34 +29,44 @@ def units(text: str) -> list[str]:
     return [u for u in _UNIT.findall(text) if u]
 
 
+def _words(unit: str) -> list[str]:
+    return unit.lower().split() if unit.isascii() else _WORD.findall(unit.lower())
+
+
 def unit_digests(text: str | None) -> np.ndarray:
     """A 64-bit digest per unit, equal for units that differ in case or space.
 
-    Units of fewer than three words give 0: alone they say nothing.
+    A unit of fewer than three words says nothing alone: it only equals another after the same unit.
     """
-    words = (u.lower().split() for u in units(text or ""))
-    return np.array([xxhash.xxh64_intdigest(" ".join(w)) if len(w) >= _WHOLE else 0 for w in words],
-                    np.uint64).view(np.int64)
+    digests, before = [], b""
+    for unit in units(text or ""):
+        words = _words(unit)
+        said = " ".join(words).encode("utf-8", "surrogatepass")
+        digest = xxhash.xxh64(said if len(words) >= _WHOLE else before + said)
+        before = digest.digest()
+        digests.append(digest.intdigest())
+    return np.array(digests, np.uint64).view(np.int64)
 
 
 def repeated_spans(text: str, repeated: set[int], min_words: int) -> list[tuple[int, int]]:
     """Runs of repeated units, as code point offsets (start, end).
 
-    Short units never start or end a run, but don't break it. A run counts
-    when its repeated units have ``min_words`` words together.
+    Short units never start a run. One that is not repeated stays in the text, but
+    the run goes on after it. A run counts when its repeated units have ``min_words`` words together.
     """
-    spans, at, start, end, words = [], 0, None, 0, 0
+    spans, run, words, at = [], [], 0, 0
     for k, unit in enumerate([*units(text), None]):
-        n = 0 if unit is None else len(unit.split())
-        if k in repeated:
-            if start is None:
-                start, words = at, 0
+        n = 0 if unit is None else len(_words(unit))
+        if k in repeated and (run or n >= _WHOLE):
+            if run and run[-1][1] == at:
+                run[-1] = (run[-1][0], at + len(unit))
+            else:
+                run.append((at, at + len(unit)))
             words += n
-            end = at + len(unit)
-        elif start is not None and (unit is None or n >= _WHOLE):
+        elif unit is None or n >= _WHOLE:
             if words >= min_words:
-                spans.append((start, end))
-            start = None
+                spans += run
+            run, words = [], 0
         at += len(unit or "")
     return spans
 
@@ -77,7 +93,7 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 25) -> DataFrame:
     seen = materialize(
         docs.filter("doc_id is not null and text <> ''").select(
             "doc_id", F.pandas_udf(digest, "array<long>")("text").alias("units")), "units")
-    each = seen.select("doc_id", F.posexplode("units").alias("unit", "digest")).filter("digest <> 0")
+    each = seen.select("doc_id", F.posexplode("units").alias("unit", "digest"))
     shared = (each.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
               .filter("n > 1").drop("n"))
     later = (each.join(shared, "digest")
