@@ -6,22 +6,21 @@ The feature table is a function of two mergeable partial-aggregate tables:
   times, earliest time, price sum and count, first row key), and
 * user x day partials (cart, remove and purchase tallies).
 
-Each batch is reduced to the same partials and merged in by key (sums and
-minimums). Only the state rows of sessions and users the batch touches are
-merged; the rest of the state is carried over by an anti-join with the
-touched keys, so the old state is streamed through once rather than regrouped. Only the sessions the batch touches, and
-the sessions of users it touches, are recomputed; every other feature row is
-carried over unchanged.
-
-Storage is a versioned folder layout, one version per batch::
-
-    <root>/session_product/v=<n>   <root>/user_day/v=<n>   <root>/features/v=<n>
-
-A version counts as committed once its number is appended to the small
-``<root>/_commits`` table, which happens after all three folders are written.
-Applying batch ``n`` always starts from the newest committed version below
-``n`` and overwrites version ``n``, so a failed or repeated batch can be
-rerun without double counting.
+Each batch is reduced to the same partials, and only these are written, together
+with the feature rows that the batch changes: its sessions, and the other
+sessions of its users. So what a batch writes grows with the batch, not with
+what has come before. Readers merge partial rows of one key (sums and
+minimums) and take the newest feature row of each session.
+
+Storage is one folder per batch and table, and from time to time a compacted one::
+
+    <root>/<table>/v=<n>     <root>/compacted/<table>/v=<n>
+
+A batch counts once its number is in the small ``<root>/_commits`` table, which
+happens after its folders are written. One that failed before can be rerun
+and overwrites them; one that counts is not applied again. ``compact`` merges
+all batches so far into one folder per table, which bounds what readers have to merge. It can run at any time
+and removes nothing; ``<root>/_compactions`` names the compactions that are complete.
 """
 
 from __future__ import annotations
@@ -38,98 +37,105 @@ from shopsignals.operators.features import (
     user_day_partials, users_from_partials,
 )
 
+TABLES = ("session_product", "user_day", "features")
+
+
 class FeatureStore:
-    """Versioned partial-aggregate state and feature table under ``root``."""
+    """Partial aggregates and feature rows of all batches under ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
 
-    def _path(self, part: str, version: int) -> str:
-        return os.path.join(self.root, part, f"v={version:09d}")
-
-    def _commits(self) -> str:
-        return os.path.join(self.root, "_commits")
-
-    def latest(self, below: int | None = None) -> int | None:
-        """The newest committed version (below ``below`` when given), or None."""
+    def _numbers(self, table: str) -> list[int]:
+        """The batch numbers listed in a small table of the store, in order."""
         try:
-            commits = self.spark.read.schema("version int").parquet(self._commits())
+            rows = self.spark.read.schema("version int").parquet(os.path.join(self.root, table))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        if below is not None:
-            commits = commits.where(F.col("version") < below)
-        return commits.agg(F.max("version")).first()[0]
+            return []
+        return sorted({r.version for r in rows.collect()})
 
-    def _commit(self, version: int) -> None:
+    def _note(self, table: str, version: int) -> None:
         self.spark.createDataFrame([(version,)], "version int").coalesce(1) \
-            .write.mode("append").parquet(self._commits())
+            .write.mode("append").parquet(os.path.join(self.root, table))
+
+    def latest(self) -> int | None:
+        """The newest batch that counts, or None."""
+        return max(self._numbers("_commits"), default=None)
+
+    def _path(self, table: str, version: int, *above: str) -> str:
+        return os.path.join(self.root, *above, table, f"v={version:09d}")
 
-    def read(self, part: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(self._path(part, version))
+    def _rows(self, table: str, versions: list[int]) -> DataFrame:
+        """All stored rows of these batches, with their batch number ``v``; several may share a key."""
+        base = max((n for n in self._numbers("_compactions") if n in versions), default=None)
+        parts = [([n for n in versions if base is None or n > base], []), ([] if base is None else [base], ["compacted"])]
+        found = [self.spark.read.option("basePath", os.path.join(self.root, *above, table))
+                 .parquet(*[self._path(table, n, *above) for n in numbers]) for numbers, above in parts if numbers]
+        return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+    def read(self, table: str, upto: int) -> DataFrame:
+        """One row per key of a table, as of the committed batch ``upto``."""
+        return _merged(table, self._rows(table, [n for n in self._numbers("_commits") if n <= upto]))
 
     def features(self) -> DataFrame:
-        """The feature table of the newest committed version (empty before any batch)."""
+        """The feature table after the newest batch that counts (empty before any)."""
         v = self.latest()
         if v is None:
             return self.spark.createDataFrame([], _empty_features_schema(self.spark))
         return self.read("features", v)
 
+    def compact(self) -> None:
+        """Merge everything up to the newest batch into one folder per table."""
+        version = self.latest()
+        if version is None or version in self._numbers("_compactions"):
+            return
+        for table in TABLES:
+            self.read(table, version).write.mode("overwrite").parquet(self._path(table, version, "compacted"))
+        self._note("_compactions", version)
+
     def apply_batch(self, batch: DataFrame, version: int) -> None:
-        """Merge ``batch`` (raw event rows) and write state and features as ``version``.
+        """Add ``batch`` (raw event rows) as number ``version``, unless that number counts already.
 
-        The batch is read several times (partials, touched keys), so it is
+        Batches come in the order of their numbers. The batch is read several times (partials, touched keys), so it is
         persisted for the call; a lost block is recomputed from its source.
         """
+        counted = self._numbers("_commits")
+        if version in counted:
+            return
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self._apply(batch, version)
+            self._apply(batch, version, counted)
         finally:
             batch.unpersist()
 
-    def _apply(self, batch: DataFrame, version: int) -> None:
-        prev = self.latest(below=version)
-        sp_batch = session_product_partials(batch)
-        ud_batch = user_day_partials(batch)
-        touched_sessions = batch.select("user_session").distinct()
-        touched_users = batch.select("user_id").distinct()
-        if prev is None:
-            sp_all = merge_session_product_partials(sp_batch)
-            ud_all = merge_user_day_partials(ud_batch)
-        else:
-            sp_old = self.read("session_product", prev)
-            ud_old = self.read("user_day", prev)
-            sp_all = _null_safe(sp_old, touched_sessions, "user_session", "left_anti").unionByName(
-                merge_session_product_partials(
-                    _null_safe(sp_old, touched_sessions, "user_session", "left_semi")
-                    .unionByName(sp_batch)))
-            ud_all = _null_safe(ud_old, touched_users, "user_id", "left_anti").unionByName(
-                merge_user_day_partials(
-                    _null_safe(ud_old, touched_users, "user_id", "left_semi")
-                    .unionByName(ud_batch)))
-        sp_all.write.mode("overwrite").parquet(self._path("session_product", version))
-        ud_all.write.mode("overwrite").parquet(self._path("user_day", version))
-        sp = self.read("session_product", version)
-        ud = self.read("user_day", version)
-
-        if prev is None:
-            affected = touched_sessions
-            carried = None
-        else:
-            old = self.read("features", prev)
-            of_users = old.join(touched_users, "user_id", "left_semi").select("user_session")
-            affected = touched_sessions.unionByName(of_users).distinct()
-            carried = _null_safe(old, affected, "user_session", "left_anti")
-        sp_aff = _null_safe(sp, affected, "user_session", "left_semi")
-        sessions = sessions_from_partials(sp_aff)
-        users = users_from_partials(
-            ud.join(sessions.select("user_id").distinct(), "user_id", "left_semi"))
-        fresh = features_from_parts(sessions, users).select(*FEATURE_COLUMNS)
-        table = fresh if carried is None else carried.select(*FEATURE_COLUMNS).unionByName(fresh)
-        table.write.mode("overwrite").parquet(self._path("features", version))
-        self._commit(version)
+    def _apply(self, batch: DataFrame, version: int, counted: list[int]) -> None:
+        session_product_partials(batch).write.mode("overwrite").parquet(self._path("session_product", version))
+        user_day_partials(batch).write.mode("overwrite").parquet(self._path("user_day", version))
+        affected = batch.select("user_session").distinct()
+        if counted:
+            of_users = self._rows("features", counted).join(batch.select("user_id").distinct(), "user_id", "left_semi")
+            affected = affected.unionByName(of_users.select("user_session")).distinct()
+        everything = [*counted, version]
+        sessions = sessions_from_partials(_merged("session_product", _null_safe(
+            self._rows("session_product", everything), affected, "user_session", "left_semi")))
+        users = users_from_partials(_merged("user_day", self._rows("user_day", everything).join(
+            sessions.select("user_id").distinct(), "user_id", "left_semi")))
+        features_from_parts(sessions, users).select(*FEATURE_COLUMNS) \
+            .write.mode("overwrite").parquet(self._path("features", version))
+        self._note("_commits", version)
+
+
+def _merged(table: str, rows: DataFrame) -> DataFrame:
+    """Rows of one key made one: partial aggregates are combined, of feature rows the newest stays."""
+    if table == "session_product":
+        return merge_session_product_partials(rows)
+    if table == "user_day":
+        return merge_user_day_partials(rows)
+    newest = rows.groupBy("user_session").agg(F.max_by(F.struct(*FEATURE_COLUMNS), "v").alias("row"))
+    return newest.select("row.*")
 
 
 def _null_safe(left: DataFrame, keys: DataFrame, column: str, how: str) -> DataFrame:

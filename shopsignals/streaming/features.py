@@ -1,12 +1,10 @@
 """Session features maintained from the event log read as a stream.
 
-Every micro-batch is merged into a ``FeatureStore`` as version ``batch_id + 1``:
-partial aggregates per (session, product, category) and (user, day) are
-merged by key and only affected sessions are recomputed. No row is dropped
+Every micro-batch goes to a ``FeatureStore`` as batch ``batch_id + 1``, which
+writes its partial aggregates and the feature rows that it changes. No row is dropped
 for lateness: the state is keyed, not windowed, so a row that arrives days
-late updates its session like any other. A replayed batch recomputes its
-version from the previous committed one, so restarts neither lose nor double
-count rows.
+late updates its session like any other. A batch that is replayed after it
+counted is not applied again, so restarts neither lose nor double count rows.
 """
 
 from __future__ import annotations

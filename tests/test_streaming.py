@@ -1,8 +1,11 @@
 import datetime as dt
+import glob
 import json
 import os
 import random
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from shopsignals.operators import decisions as dec, experiments as exp
@@ -44,6 +47,41 @@ def test_upsert_equals_rebuild_after_every_batch(spark, scratch):
         assert state.count() == state.select(*keys).distinct().count(), part
 
 
+def _rows_written(root, version):
+    return sum(pq.read_metadata(f).num_rows for f in glob.glob(f"{root}/*/v={version:09d}/*.parquet"))
+
+
+def test_a_small_batch_writes_little_and_compaction_changes_nothing(spark, sf001, scratch):
+    from shopsignals.sources import read_table
+    ev = read_table(spark, sf001, "shop_events")
+    one = ev.where("user_session is not null and user_id is not null").orderBy("event_time", "user_session").limit(1)
+    store = FeatureStore(spark, scratch)
+    store.apply_batch(ev, 1)
+    user = one.first().user_id
+    sessions = session_features(ev).where(F.col("user_id") == user).count()
+    store.apply_batch(one, 2)
+    # its own two partial rows, and the sessions of its user
+    assert _rows_written(scratch, 2) <= 3 + sessions < _rows_written(scratch, 1) / 10
+    store.compact()
+    want = session_features(ev.unionByName(one))
+    assert_same_rows(store.features().collect(), want.collect(), "user_session", rel=1e-9)
+    store.apply_batch(one, 3)
+    want = session_features(ev.unionByName(one).unionByName(one))
+    assert_same_rows(store.features().collect(), want.collect(), "user_session", rel=1e-9)
+
+
+def test_a_batch_that_failed_half_way_is_rerun(spark, scratch, monkeypatch):
+    store = FeatureStore(spark, scratch)
+    store.apply_batch(events_df(spark, EDGES[:8]), 1)
+    with monkeypatch.context() as m:
+        m.setattr(store, "_note", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            store.apply_batch(events_df(spark, EDGES[8:]), 2)
+    assert_same_rows(store.features().collect(), session_features(events_df(spark, EDGES[:8])).collect(), "user_session")
+    store.apply_batch(events_df(spark, EDGES[8:]), 2)
+    assert_same_rows(store.features().collect(), session_features(events_df(spark, EDGES)).collect(), "user_session")
+
+
 def test_upsert_batches_on_real_rows(spark, sf001, scratch):
     from shopsignals.sources import read_table
     ev = read_table(spark, sf001, "shop_events")
