@@ -59,11 +59,10 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    if low is None:
-        low = high = 0
-    parts = max(1, int(n ** 0.5))
-    width = (high - low) // parts + 1
-    ranged = docs.withColumn("part", F.coalesce(F.floor((F.col("doc_id") - low) / width), F.lit(0)).cast("int"))
+    low, high = float(low or 0), float(high or 0)
+    # as doubles, since ids can be further apart than a long holds; rounding keeps their order
+    width = max(1.0, (high - low) / max(1, int(n ** 0.5)))
+    ranged = docs.withColumn("part", F.coalesce(F.floor((F.col("doc_id").cast("double") - low) / width), F.lit(0)).cast("int"))
     heads = ranged.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("h")).orderBy("part").collect()
     guests = [(h.part, h.h.doc_id, heads[k - 1].part) for k, h in enumerate(heads)]
     spark = docs.sparkSession
