@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _LEAF, _SECTION = 24, 16
+#: Bits of a leaf's hash that a fingerprint holds, as six digits.
+_LEAF_BITS = 24
 
 
 def hash_tree(text: Column) -> Column:
-    """The hash tree of a text: ``root``, ``sections``, ``paragraphs``, ``leaves``.
+    """The lower part of a text's hash tree: ``paragraphs`` and distinct ``leaves``.
 
     Lines are paragraphs, cut into leaves of 24 characters; 16 paragraphs are
     a section. Every node is the hash of the nodes below it, so equal roots
@@ -19,7 +21,8 @@ def hash_tree(text: Column) -> Column:
     leaves = F.transform(F.split(text, "\n"), lambda p: F.transform(
         F.regexp_extract_all(p, F.lit(f"(?s).{{1,{_LEAF}}}"), F.lit(0)), lambda x: F.xxhash64(x)))
     return F.struct(F.transform(leaves, lambda p: F.xxhash64(F.size(p), p)).alias("paragraphs"),
-                    F.array_distinct(F.flatten(leaves)).alias("leaves"))
+                    F.array_distinct(F.transform(
+                        F.flatten(leaves), lambda h: h.bitwiseAND(F.lit((1 << _LEAF_BITS) - 1)))).alias("leaves"))
 
 
 def _with_tree(df: DataFrame, text: str, name: str) -> DataFrame:
@@ -34,21 +37,43 @@ def _with_tree(df: DataFrame, text: str, name: str) -> DataFrame:
         _hex(F.xxhash64(f"{name}_sections")), _hex(F.xxhash64(F.lit(1), f"{name}_sections", F.size(paragraphs)))))
 
 
-def _hex(number: Column) -> Column:
-    return F.lower(F.lpad(F.hex(number), 16, "0"))
+def _hex(number: Column, digits: int = 16) -> Column:
+    return F.lower(F.lpad(F.hex(number), digits, "0"))
 
 
 def fingerprint(name: str) -> Column:
-    """The tree's upper part as a string: the root, then the sections."""
-    return F.concat_ws(":", F.col(f"{name}_root"), F.array_join(F.transform(f"{name}_sections", _hex), "."))
+    """The tree as a string: the root, the sections, then the start of each distinct leaf's hash."""
+    return F.concat_ws(":", F.col(f"{name}_root"), F.array_join(F.transform(f"{name}_sections", _hex), "."),
+                       F.array_join(F.transform(f"{name}.leaves", lambda h: _hex(h, _LEAF_BITS // 4)), ""))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Share of distinct leaves that two trees have in common, 0 to 1; 1 for two empty texts."""
+    """Share of distinct leaves that two fingerprints have in common, 0 to 1; 1 for two empty texts."""
     return F.when(F.size(a) + F.size(b) == 0, 1.0).otherwise(
         2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b)))
 
 
+def _range_of(docs: DataFrame) -> Column:
+    """The number of the range that a doc_id lies in, of as many even ones as there are documents in each.
+
+    Ranges are cut at quantiles, so ids far from the others don't make them
+    uneven. An id is compared with every m-th cut, then with the m after that.
+    """
+    n = docs.count()
+    parts = max(1, int(n ** 0.5))
+    shares = [k / parts for k in range(1, parts)]
+    cuts = sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * parts)).first()[0] or [])) if shares else []
+    if not cuts:
+        return F.lit(0)
+    m = int(len(cuts) ** 0.5) + 1
+    blocks = [cuts[k:k + m] for k in range(0, len(cuts), m)]
+    nested = F.from_json(F.lit(str(blocks)), "array<array<long>>")
+    doc_id = F.col("doc_id")
+    block = F.size(F.filter(nested, lambda b: F.get(b, F.lit(0)) <= doc_id))
+    place = F.size(F.filter(F.get(nested, block - 1), lambda c: c <= doc_id))
+    return F.when(block > 0, (block - 1) * m + place).otherwise(0).cast("int")
+
+
 def with_next_text(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``text`` and ``next_text``, that of the next doc_id; the first follows the last.
 
@@ -58,11 +83,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     Null texts count as empty.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    low, high, n = docs.agg(F.min("doc_id"), F.max("doc_id"), F.count("*")).first()
-    low, high = float(low or 0), float(high or 0)
-    # as doubles, since ids can be further apart than a long holds; rounding keeps their order
-    width = max(1.0, (high - low) / max(1, int(n ** 0.5)))
-    ranged = docs.withColumn("part", F.coalesce(F.floor((F.col("doc_id").cast("double") - low) / width), F.lit(0)).cast("int"))
+    ranged = docs.withColumn("part", _range_of(docs))
     heads = ranged.groupBy("part").agg(F.min(F.struct(F.col("doc_id").isNotNull(), "doc_id")).alias("h")).orderBy("part").collect()
     guests = [(h.part, h.h.doc_id, heads[k - 1].part) for k, h in enumerate(heads)]
     spark = docs.sparkSession
