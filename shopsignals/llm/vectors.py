@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from shopsignals.llm.components import connected_components
 from shopsignals.llm.storage import materialize
 
+#: Leading axes along which tiles are cut, and the fewest sampled vectors that a cut leaves together.
+_BOX_AXES, _LEAST_ROOM = 8, 16
+
 
 def principal_axes(vectors: np.ndarray) -> np.ndarray:
     """Orthonormal axes as columns, the one with most of the length first."""
@@ -61,6 +64,32 @@ def _smallest_label(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
             return label
 
 
+def grow_tree(points: np.ndarray, room: int) -> tuple | None:
+    """Halve ``points`` along their widest axis until at most ``room`` are together; None is a leaf."""
+    if len(points) <= room:
+        return None
+    axis = int(np.ptp(points, axis=0).argmax())
+    cut = float(np.median(points[:, axis]))
+    low = points[:, axis] < cut
+    return (axis, cut, grow_tree(points[low], room), grow_tree(points[~low], room)) if low.any() else None
+
+
+def leaf_of(tree: tuple | None, points: np.ndarray) -> np.ndarray:
+    """The number of the leaf that each point falls into."""
+    found, leaf = np.zeros(len(points), np.int64), 0
+    open_ = [(tree, np.arange(len(points)))]
+    while open_:
+        node, rows = open_.pop()
+        if node is None:
+            found[rows] = leaf
+            leaf += 1
+        else:
+            axis, cut, below, above = node
+            low = points[rows, axis] < cut
+            open_ += [(above, rows[~low]), (below, rows[low])]
+    return found
+
+
 def near_vectors(table: DataFrame, least: float = 0.9, tile: int = 4096, sample: int = 10_000) -> DataFrame:
     """Link vectors whose cosine is at least ``least`` and group what is linked.
 
@@ -72,16 +101,21 @@ def near_vectors(table: DataFrame, least: float = 0.9, tile: int = 4096, sample:
     but takes no part. Rows that repeat a vec_id and vector count as one vector.
 
     Equal vectors are compared once, however many there are. The rest are cut
-    into tiles by their place along the first principal axis. Two tiles meet in
-    a task only if that axis alone does not part them too far. A task returns
-    a count per vector and links enough to connect what it found, never all
-    pairs. The axes come from at most ``sample`` vectors; they steer the work
-    and have no influence on the result.
+    into tiles of about ``tile`` by their place along the leading principal
+    axes. Two tiles meet in a task only if the boxes around them lie near
+    enough. A task returns a count per vector and links enough to connect what
+    it found, never all pairs. The axes and cuts come from at most ``sample``
+    vectors; they steer the work and have no influence on the result.
     """
     table = table.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     sound = table.filter("vec_id is not null and size(embedding) > 0").filter(
         F.forall("embedding", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
         & F.exists("embedding", lambda v: v != 0))
+    # a power of two takes very large and very small vectors to a size whose squares are numbers, without rounding
+    largest = F.array_max(F.transform("embedding", F.abs))
+    scale = F.pow(F.lit(2.0), F.floor(F.log2(largest)))
+    sound = sound.select("vec_id", "embedding", F.explode(F.array(scale)).alias("scale")).select(
+        "vec_id", F.transform("embedding", lambda v: v / F.col("scale")).alias("embedding"))
     classes = materialize(sound.distinct().groupBy("embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("n")), "vector-classes")
     ids = materialize(sound.join(classes, "embedding").select("vec_id", "id", "n").distinct(), "vector-ids")
@@ -109,21 +143,41 @@ def near_vectors(table: DataFrame, least: float = 0.9, tile: int = 4096, sample:
 def _compare(classes: DataFrame, least: float, tile: int, sample: int) -> DataFrame:
     """Per tile pair and vector: ``links`` found there, and ``reach``, a vector it is connected with."""
     some = np.array([r.embedding for r in classes.select("embedding").limit(sample).collect()])
-    axes = principal_axes(some / np.linalg.norm(some, axis=1, keepdims=True))
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, v: s + v * v))
-    first = F.aggregate(F.zip_with("embedding", F.array(*map(F.lit, axes[:, 0].tolist())), lambda v, w: v * w),
-                        F.lit(0.0), lambda s, v: s + v) / length
-    placed = classes.select("id", "n", "embedding", first.alias("place"))
-    tiles = -(-placed.count() // tile)
-    edges = placed.approxQuantile("place", [k / tiles for k in range(1, tiles)], 0.1 / tiles) if tiles > 1 else []
-    # unit vectors with cosine c lie sqrt(2 - 2c) apart, so no further along any axis
+    some /= np.linalg.norm(some, axis=1, keepdims=True)
+    axes = principal_axes(some)
+    leading = axes[:, :_BOX_AXES]
+    tree = grow_tree(some @ leading, max(_LEAST_ROOM, len(some) * tile // max(1, classes.count())))
+
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in batches:
+            if len(rows):
+                unit = np.stack(rows.embedding)
+                at = unit / np.linalg.norm(unit, axis=1, keepdims=True) @ leading
+                yield rows.assign(leaf=leaf_of(tree, at), at=list(at))
+
+    placed = classes.select("id", "n", "embedding").mapInPandas(
+        place, "id long, n long, embedding array<double>, leaf long, at array<double>")
+    dims = range(leading.shape[1])
+    boxes = placed.groupBy("leaf").agg(F.count("*").alias("n"), F.array(*(F.min(F.get("at", F.lit(k))) for k in dims)).alias("low"),
+                                       F.array(*(F.max(F.get("at", F.lit(k))) for k in dims)).alias("high")).collect()
+    low, high = np.array([b.low for b in boxes]), np.array([b.high for b in boxes])
+    # a leaf that the sample made too large is dealt over several tiles
+    parts = [-(-b.n // tile) for b in boxes]
+    starts = np.cumsum([0, *parts]).tolist()
+    # unit vectors with cosine c lie sqrt(2 - 2c) apart, and so do their places at most
     reach = (2 - 2 * least) ** 0.5 + 1e-6
-    lows, highs = [-1.0, *edges], [*edges, 1.0]
-    near = [[j for j in range(tiles) if lows[j] <= highs[i] + reach and highs[j] >= lows[i] - reach]
-            for i in range(tiles)]
-    number = F.size(F.filter(F.array(*map(F.lit, edges)).cast("array<double>"), lambda e: e <= F.col("place")))
-    partners = F.get(F.array(*(F.array(*map(F.lit, js)) for js in near)), number)
-    dealt = placed.withColumn("tile", number).withColumn("other", F.explode(partners)).select(
+    partners = []
+    for k, box in enumerate(boxes):
+        gaps = np.maximum(0, np.maximum(low - high[k], low[k] - high))
+        near = np.nonzero((gaps ** 2).sum(1) <= reach ** 2)[0].tolist()
+        partners.append((box.leaf, starts[k], parts[k], [(starts[j], starts[j + 1] - 1) for j in near]))
+    partners = classes.sparkSession.createDataFrame(
+        partners, "leaf long, start long, parts long, near array<struct<first: long, last: long>>")
+    own = F.col("start") + F.pmod(F.xxhash64("id"), F.col("parts"))
+    others = F.flatten(F.transform("near", lambda t: F.sequence(t["first"], t["last"])))
+    # the table of leaves is no larger than the sample allows
+    dealt = placed.drop("at").join(F.broadcast(partners), "leaf").select(
+        "id", "n", "embedding", own.alias("tile"), F.explode(others).alias("other")).select(
         "id", "n", "embedding", "tile", F.least("tile", "other").alias("i"), F.greatest("tile", "other").alias("j"))
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
