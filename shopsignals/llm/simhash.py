@@ -58,7 +58,9 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
     in one bit or none. Each segment is indexed whole and once per bit with
     that bit left out; where a bit is left out, only fingerprints that have it
     unset meet those that have it set, so a pair meets once per segment. The
-    join itself verifies the whole distance, and only links leave it.
+    join itself verifies the whole distance, and only links leave it. It is
+    merged: a fingerprint has some thirty keys, which the size by which Spark
+    picks a side to broadcast leaves out.
     """
     n = max_bits // 2 + 1
     cuts = [64 * k // n for k in range(n + 1)]
@@ -70,7 +72,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int) -> DataFrame:
 
     a, b = variants(0).alias("x"), variants(1).alias("y")
     apart = F.bit_count(F.col("x.fingerprint").bitwiseXOR(F.col("y.fingerprint")))
-    return (a.join(b, (F.col("x.key") == F.col("y.key")) & apart.between(1, max_bits))
+    return (a.join(b.hint("merge"), (F.col("x.key") == F.col("y.key")) & apart.between(1, max_bits))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")))
 
 

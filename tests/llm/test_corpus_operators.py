@@ -47,6 +47,13 @@ def test_components_match_brute_force(spark):
     assert got == {n: label[n] for n in linked}
 
 
+def test_fingerprint_keys_are_never_broadcast(spark):
+    """The table is small enough to broadcast, but not with some thirty keys a row."""
+    prints = spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint"))
+    plan = simhash.near_fingerprints(prints, 3)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_groups_match_brute_force(documents, odd):
     for docs in (documents, odd):
         rows = simhash.simhash_groups(docs).collect()
