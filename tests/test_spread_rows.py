@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from shopsignals.operators import segments
 from shopsignals.operators.labels import SEGMENT_FEATURES
+from shopsignals.plans import training
 from shopsignals.sources.tables import spread_rows
 
 
@@ -55,3 +56,9 @@ def _partitions_seen(monkeypatch, owner, name, place, run):
 def test_clusters_are_fitted_on_all_cores(spark, one_file, monkeypatch):
     n = _partitions_seen(monkeypatch, KMeans, "fit", 1, lambda: segments.fit_kmeans(one_file))
     assert n == min(9, spark.sparkContext.defaultParallelism)
+
+
+def test_trees_are_fitted_on_all_cores(spark, one_file, scratch, monkeypatch):
+    n = _partitions_seen(monkeypatch, training, "fit_propensity", 0,
+                         lambda: training.fit_and_save(one_file, f"{scratch}/model"))
+    assert n == min(9, spark.sparkContext.defaultParallelism)
