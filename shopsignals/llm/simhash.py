@@ -96,15 +96,16 @@ def simhash_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Data
     unless the group has no other id. Other columns are ignored.
 
     Copies collapse to one fingerprint before anything is compared, so a group
-    of copies of any size costs one entry in the index.
+    of copies of any size costs one entry in the index. Tables that grow with the
+    documents are merged, never broadcast.
     """
     prints = materialize(docs.select("doc_id", simhash_column(F.col("text"), shingle).alias("fingerprint")),
                          "fingerprints")
     firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("id"))
     groups = connected_components(near_fingerprints(firsts.filter("id is not null"), max_bits))
-    named = firsts.join(groups, firsts.id == groups.node, "left").select(
+    named = firsts.join(groups.hint("merge"), firsts.id == groups.node, "left").select(
         "fingerprint", F.coalesce("component_id", "id").alias("component_id"))
-    return prints.join(named, "fingerprint").select(
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

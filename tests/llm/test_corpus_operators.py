@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shopsignals.llm import bpe, chat, components, language, lines, merkle, packing, passages, queries, simhash, toxicity, vectors
+from shopsignals.llm.storage import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, removed string, _gone string"
 #: Texts made up for the test: null, empty, blank, repeated, very long, odd signs.
@@ -54,6 +55,22 @@ def test_fingerprint_keys_are_never_broadcast(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_tables_of_links_are_never_broadcast(spark, monkeypatch):
+    """However small they are stored, joins must not send them through the driver."""
+    plans = []
+
+    def noted(df, name):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return materialize(df, name)
+
+    monkeypatch.setattr(components, "materialize", noted)
+    docs = spark.createDataFrame([(1, "red green blue"), (2, "red green blue"), (3, "one two three")], "doc_id long, text string")
+    components.connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"))
+    plans.append(simhash.simhash_groups(docs)._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in p for p in plans) >= 2
+    assert not any("Broadcast" in p for p in plans)
+
+
 def test_simhash_groups_match_brute_force(documents, odd):
     for docs in (documents, odd):
         rows = simhash.simhash_groups(docs).collect()
