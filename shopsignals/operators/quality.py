@@ -17,7 +17,8 @@ from shopsignals.sources.tables import EVENT_COLUMNS
 
 def event_quality_report(events: DataFrame) -> DataFrame:
     """One row: row counts, exact repeats, bad times, unknown types, null keys, heaviest session."""
-    distinct = events.select(*EVENT_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    # dealt first: most rows are distinct, and those of a whole file would fill the memory of its task
+    distinct = events.select(*EVENT_COLUMNS).repartition(*EVENT_COLUMNS).distinct().agg(F.count(F.lit(1)).alias("n_distinct_rows"))
     bad_time = parse_event_time_text(F.col("event_time")).isNull()
     unknown = ~F.coalesce(F.col("event_type").isin(*KNOWN_TYPES), F.lit(False))
     overall = events.agg(

@@ -52,6 +52,13 @@ def test_quality_report_shuffles_whole_rows_once(spark, sf001):
     assert len({line.split("Exchange")[1] for line in shuffles}) == 1
 
 
+def test_quality_report_deals_whole_rows_before_comparing_them(spark, sf001):
+    """Most rows are distinct, so a task must not gather those of a whole file first."""
+    plan = _plan(quality.event_quality_report(read_table(spark, sf001, "shop_events")))
+    assert all("REPARTITION_BY_COL" in line for line in plan.splitlines()
+               if "Exchange hashpartitioning" in line and "brand" in line)
+
+
 def test_dau_estimates_within_bound(spark, sf01):
     from pyspark.sql import functions as F
     from shopsignals.operators.events import parse_event_time
