@@ -59,6 +59,12 @@ def test_quality_report_deals_whole_rows_before_comparing_them(spark, sf001):
                if "Exchange hashpartitioning" in line and "brand" in line)
 
 
+def test_session_rows_are_dealt_before_they_are_reduced(spark, sf001):
+    """There are nearly as many groups as rows, so a task must not gather those of a whole file first."""
+    plan = _plan(feat.session_product_partials(read_table(spark, sf001, "shop_events")))
+    assert plan.count("Exchange") == 1 and "REPARTITION_BY_COL" in plan
+
+
 def test_dau_estimates_within_bound(spark, sf01):
     from pyspark.sql import functions as F
     from shopsignals.operators.events import parse_event_time
