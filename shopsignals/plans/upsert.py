@@ -119,8 +119,9 @@ class FeatureStore:
             of_users = self._rows("features", counted).join(batch.select("user_id").distinct(), "user_id", "left_semi")
             affected = affected.unionByName(of_users.select("user_session")).distinct()
         everything = [*counted, version]
-        sessions = sessions_from_partials(_merged("session_product", _null_safe(
-            self._rows("session_product", everything), affected, "user_session", "left_semi")))
+        # rows that share a key need no merging first: the session values are sums and minimums over them
+        sessions = sessions_from_partials(_null_safe(
+            self._rows("session_product", everything), affected, "user_session", "left_semi"))
         users = users_from_partials(_merged("user_day", self._rows("user_day", everything).join(
             sessions.select("user_id").distinct(), "user_id", "left_semi")))
         features_from_parts(sessions, users).select(*FEATURE_COLUMNS) \
