@@ -146,6 +146,31 @@ def test_lines_find_what_comparing_every_pair_finds(spark):
         assert len(gone & some) >= 0.95 * len(some)
 
 
+def test_lines_with_a_common_phrase_are_not_all_compared(spark, monkeypatch):
+    # lines made up for the test: all hold one long phrase, and every tenth comes again with one word changed
+    rng = random.Random(7)
+
+    def words(n):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(n)]
+
+    phrase, rows = words(24), []
+    for k in range(400):
+        own = words(16)
+        rows.append((k, " ".join(own[:8] + phrase + own[8:])))
+        if k % 10 == 0:
+            rows.append((1000 + k, " ".join(own[:3] + words(1) + own[4:8] + phrase + own[8:])))
+    compared, similar = [], lines._similar
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return similar(pairs, *rest)
+
+    monkeypatch.setattr(lines, "_similar", counted)
+    found = lines.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id for r in found.filter("size(removed_lines) > 0").collect()} == {k for k, _ in rows if k >= 1000}
+    assert sum(compared) <= 10 * len(rows)
+
+
 def test_packing_covers_every_token_once(documents, odd):
     path = _tokenizer("word_bpe_49k.json")
     tokenizer = bpe.load_tokenizer(open(path, encoding="utf-8").read())
