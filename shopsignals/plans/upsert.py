@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
@@ -99,31 +98,27 @@ class FeatureStore:
     def apply_batch(self, batch: DataFrame, version: int) -> None:
         """Add ``batch`` (raw event rows) as number ``version``, unless that number counts already.
 
-        Batches come in the order of their numbers. The batch is read several times (partials, touched keys), so it is
-        persisted for the call; a lost block is recomputed from its source.
+        Batches come in the order of their numbers. The batch is read twice, once for each kind of partial rows.
         """
         counted = self._numbers("_commits")
-        if version in counted:
-            return
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
+        if version not in counted:
             self._apply(batch, version, counted)
-        finally:
-            batch.unpersist()
 
     def _apply(self, batch: DataFrame, version: int, counted: list[int]) -> None:
         session_product_partials(batch).write.mode("overwrite").parquet(self._path("session_product", version))
         user_day_partials(batch).write.mode("overwrite").parquet(self._path("user_day", version))
-        affected = batch.select("user_session").distinct()
+        # the stored partial rows name all sessions and users of the batch, and are fewer than its events
+        affected = self._rows("session_product", [version]).select("user_session").distinct()
         if counted:
-            of_users = self._rows("features", counted).join(batch.select("user_id").distinct(), "user_id", "left_semi")
+            touched = self._rows("user_day", [version]).select("user_id").distinct()
+            of_users = self._rows("features", counted).join(touched, "user_id", "left_semi")
             affected = affected.unionByName(of_users.select("user_session")).distinct()
         everything = [*counted, version]
         # rows that share a key need no merging first: the session values are sums and minimums over them
         sessions = sessions_from_partials(_null_safe(
             self._rows("session_product", everything), affected, "user_session", "left_semi"))
-        users = users_from_partials(_merged("user_day", self._rows("user_day", everything).join(
-            sessions.select("user_id").distinct(), "user_id", "left_semi")))
+        # all users: to pick those of the sessions, the session values would have to be worked out twice
+        users = users_from_partials(_merged("user_day", self._rows("user_day", everything)))
         features_from_parts(sessions, users).select(*FEATURE_COLUMNS) \
             .write.mode("overwrite").parquet(self._path("features", version))
         self._note("_commits", version)
